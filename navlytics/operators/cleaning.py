@@ -113,19 +113,21 @@ def clean_transaction_rows(raw_txn: DataFrame) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order_col: str, out_col: str,
-                buckets: int = 4096) -> DataFrame:
+                rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Number rows 1, 2, 3, ... in ``order_col`` order without a global sort.
 
-    Rows are cut into at most ``buckets`` ranges of the order column; each
-    range is numbered by a window inside its own task and shifted by the
-    running count of the ranges before it.  The offset table has one row per
-    range, so broadcasting it is bounded by ``buckets``.
+    The order column's range is cut into equal-width buckets sized to hold
+    about ``rows_per_bucket`` rows each; every bucket is numbered by a window
+    inside its own task and shifted by the running count of the buckets
+    before it.  The offset table has one row per bucket (rows divided by
+    ``rows_per_bucket``), small enough to broadcast at any scale.
     """
     o = F.col(order_col)
-    lo = df.agg(F.min(o)).scalar()
-    hi = df.agg(F.max(o)).scalar()
-    width = F.greatest(F.ceil((hi - lo + 1) / F.lit(buckets)), F.lit(1))
-    keyed = df.withColumn("_bucket", F.floor((o - lo) / width))
+    bounds = df.agg(F.struct(F.min(o).alias("lo"), F.max(o).alias("hi"),
+                             F.count(F.lit(1)).alias("n"))).scalar()
+    buckets = F.greatest(F.ceil(bounds["n"] / F.lit(rows_per_bucket)), F.lit(1))
+    width = F.greatest(F.ceil((bounds["hi"] - bounds["lo"] + 1) / buckets), F.lit(1))
+    keyed = df.withColumn("_bucket", F.floor((o - bounds["lo"]) / width))
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_bucket",

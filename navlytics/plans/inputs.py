@@ -51,3 +51,89 @@ def nav_calendar(spark: SparkSession, root: str) -> tuple[Column, Column]:
 
 def levels(spark: SparkSession, root: str) -> DataFrame:
     return raw(spark, root, "benchmark_indices")
+
+
+# DuckDB SQL of the same cleaning rules, used as a cross-engine check of the
+# jobs.  Each is a list of common table expressions over the raw tables.
+
+def _duckdb_date(col: str, day_first: bool) -> str:
+    """Mixed-layout date parsing in DuckDB: ISO, else a/b/yyyy or a-b-yyyy."""
+    day_month = (r"CAST(try_strptime(regexp_extract({c}, '(\d{{4}})$', 1) || '-' || "
+                 r"lpad(regexp_extract({c}, '^\d{{1,2}}[/-](\d{{1,2}})', 1), 2, '0') || '-' || "
+                 r"lpad(regexp_extract({c}, '^(\d{{1,2}})', 1), 2, '0'), '%Y-%m-%d') AS DATE)")
+    month_day = (r"CAST(try_strptime(regexp_extract({c}, '(\d{{4}})$', 1) || '-' || "
+                 r"lpad(regexp_extract({c}, '^(\d{{1,2}})', 1), 2, '0') || '-' || "
+                 r"lpad(regexp_extract({c}, '^\d{{1,2}}[/-](\d{{1,2}})', 1), 2, '0'), '%Y-%m-%d') AS DATE)")
+    first, second = (day_month, month_day) if day_first else (month_day, day_month)
+    template = (r"CASE WHEN regexp_matches({c}, '^\d{{4}}-\d{{2}}-\d{{2}}$') "
+                r"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
+                r"WHEN regexp_matches({c}, '^\d{{1,2}}/\d{{1,2}}/\d{{4}}$') "
+                r"OR regexp_matches({c}, '^\d{{1,2}}-\d{{1,2}}-\d{{4}}$') "
+                "THEN coalesce(" + first + ", " + second + ") END")
+    return template.format(c=col)
+
+
+CLEAN_NAV_CTE = f"""
+nav_valid AS (
+  SELECT amfi_code, nav, line_no, {_duckdb_date('date', True)} AS d
+  FROM nav_history
+),
+nav_first AS (
+  SELECT amfi_code, d AS date, arg_min(nav, line_no) AS nav
+  FROM nav_valid
+  WHERE d IS NOT NULL AND nav IS NOT NULL AND NOT isnan(nav) AND nav > 0
+  GROUP BY amfi_code, d
+),
+nav_spans AS (
+  SELECT amfi_code, date, nav,
+         lead(date) OVER (PARTITION BY amfi_code ORDER BY date) AS next_date
+  FROM nav_first
+),
+clean_nav AS (
+  SELECT amfi_code, CAST(g.day AS DATE) AS date, nav
+  FROM nav_spans,
+       LATERAL (SELECT unnest(generate_series(CAST(date AS TIMESTAMP),
+                CAST(coalesce(next_date - 1, date) AS TIMESTAMP), INTERVAL 1 DAY)) AS day) g
+),
+nav_returns AS (
+  SELECT amfi_code, date, nav,
+         nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY date) - 1 AS r
+  FROM clean_nav
+)"""
+
+CLEAN_TRANSACTIONS_CTE = f"""
+txn_parsed AS (
+  SELECT *, {_duckdb_date('transaction_date', False)} AS d,
+         upper(regexp_replace(transaction_type, '^\\s+|\\s+$', '', 'g')) AS t
+  FROM investor_transactions
+),
+clean_txn AS (
+  SELECT line_no, investor_id, d AS transaction_date, amfi_code,
+         CASE WHEN t IN ('SIP', 'LUMPSUM', 'REDEMPTION') THEN t ELSE 'OTHER' END AS transaction_type,
+         amount_inr, state, city, city_tier, age_group, gender, annual_income_lakh, payment_mode,
+         CASE WHEN upper(kyc_status) IN ('VERIFIED', 'PENDING', 'REJECTED') THEN upper(kyc_status)
+              ELSE 'UNKNOWN' END AS kyc_status
+  FROM txn_parsed
+  WHERE d IS NOT NULL AND amount_inr IS NOT NULL AND NOT isnan(amount_inr) AND amount_inr > 0
+)"""
+
+DIM_FUND_CTE = """
+dim_fund AS (SELECT DISTINCT * FROM fund_master WHERE amfi_code IS NOT NULL)"""
+
+CLEAN_PERFORMANCE_CTE = r"""
+clean_perf AS (
+  SELECT amfi_code,
+         CASE WHEN regexp_matches(return_1yr_pct, '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$')
+              THEN CAST(return_1yr_pct AS DOUBLE) END AS return_1yr_pct,
+         CASE WHEN regexp_matches(return_3yr_pct, '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$')
+              THEN CAST(return_3yr_pct AS DOUBLE) END AS return_3yr_pct,
+         CASE WHEN regexp_matches(return_5yr_pct, '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$')
+              THEN CAST(return_5yr_pct AS DOUBLE) END AS return_5yr_pct,
+         CASE WHEN regexp_matches(benchmark_3yr_pct, '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$')
+              THEN CAST(benchmark_3yr_pct AS DOUBLE) END AS benchmark_3yr_pct,
+         alpha, beta, sharpe_ratio, sortino_ratio, std_dev_ann_pct, max_drawdown_pct, aum_crore,
+         CASE WHEN expense_ratio_pct < 0.1 THEN 0.1 WHEN expense_ratio_pct > 2.5 THEN 2.5
+              ELSE expense_ratio_pct END AS expense_ratio_pct,
+         morningstar_rating, risk_grade
+  FROM scheme_performance
+)"""

@@ -44,14 +44,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must write (landing, warehouse, stream state) put their
-    output below it when the caller gives no explicit path.
+    output below it when the caller gives no explicit path.  Without that
+    setting the session's warehouse folder is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job output")
+        # The warehouse folder is shared by every executor by definition.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/navlytics_work"
     return root.rstrip("/")
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import types as T
+def _schema(spec: str) -> str:
+    return spec
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
-
-
-RAW_SCHEMAS: dict[str, T.StructType] = {
+# Declared schemas as DDL strings, accepted by every reader.
+RAW_SCHEMAS: dict[str, str] = {
     "fund_master": _schema(
         "amfi_code BIGINT, fund_house STRING, scheme_name STRING, category STRING, "
         "sub_category STRING, plan STRING, launch_date DATE, benchmark STRING, "
