@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlytics.operators import metrics, recommend, reports, scoring, series
-from navlytics.plans.inputs import clean_nav, dim_fund, levels
+from navlytics.plans.inputs import CLEAN_NAV_CTE, DIM_FUND_CTE, clean_nav, dim_fund, levels
 
 log = logging.getLogger(__name__)
 
@@ -132,3 +132,205 @@ def top_funds_vs_benchmarks(spark: SparkSession, root: str, k: int = 5,
             log.info("tracking error %s vs %s: %.6f", row.amfi_code, row.index_name,
                      row.tracking_error)
     return rebased.select("series_name", "amfi_code", "date", "value_100")
+
+
+# DuckDB SQL stating what the performance jobs return, over the raw tables;
+# the tests run it beside the Spark jobs and compare the results.
+
+BENCHMARK_CTE = """
+bench_levels AS (
+  SELECT index_name, date, any_value(close_value) AS close_value FROM benchmark_indices
+  WHERE index_name IN ('NIFTY 100', 'NIFTY50') AND close_value IS NOT NULL GROUP BY 1, 2
+),
+bench AS (
+  SELECT date, close_value / lag(close_value) OVER (ORDER BY date) - 1 AS b
+  FROM bench_levels
+  WHERE index_name = (SELECT CASE WHEN count(*) FILTER (WHERE index_name = 'NIFTY 100') > 0
+                                  THEN 'NIFTY 100' ELSE 'NIFTY50' END FROM bench_levels)
+)"""
+
+RISK_PROFILE_CTE = f"""{CLEAN_NAV_CTE}, {BENCHMARK_CTE},
+profile_rows AS (
+  SELECT n.amfi_code, n.date, n.nav, n.r, bench.b,
+         n.nav / max(n.nav) OVER (PARTITION BY n.amfi_code ORDER BY n.date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd
+  FROM nav_returns n LEFT JOIN bench USING (date)
+),
+profile_rows2 AS (
+  SELECT *, min(dd) OVER (PARTITION BY amfi_code) AS fund_mdd,
+         (SELECT max(date) FROM clean_nav) AS g FROM profile_rows
+),
+per_fund AS (
+  SELECT amfi_code, count(*) AS nrows, arg_min(nav, date) AS first_nav,
+         arg_max(nav, date) AS last_nav, max(date) - min(date) AS days,
+         avg(r) AS m, stddev_samp(r) AS sd, stddev_samp(CASE WHEN r < 0 THEN r END) AS sd_down,
+         regr_slope(r, b) AS slope, regr_intercept(r, b) AS icpt, regr_count(r, b) AS pairs,
+         regr_sxx(r, b) AS sxx, min(dd) AS mdd, min(date) FILTER (WHERE dd = fund_mdd) AS mdd_date,
+         arg_min(nav, date) FILTER (WHERE date >= g - INTERVAL 1 YEAR) AS f1,
+         arg_min(nav, date) FILTER (WHERE date >= g - INTERVAL 3 YEAR) AS f3,
+         arg_min(nav, date) FILTER (WHERE date >= g - INTERVAL 5 YEAR) AS f5
+  FROM profile_rows2 GROUP BY amfi_code
+),
+risk_profile AS (
+  SELECT amfi_code,
+         CASE WHEN days > 0 THEN pow(last_nav / first_nav, 365.25 / days) - 1 END AS cagr_full,
+         pow(last_nav / f1, 1.0) - 1 AS cagr_1y,
+         pow(last_nav / f3, 1.0 / 3) - 1 AS cagr_3y,
+         pow(last_nav / f5, 1.0 / 5) - 1 AS cagr_5y,
+         m * 252 AS ann_return, sd * sqrt(252) AS ann_volatility,
+         CASE WHEN sd > 0 THEN (m * 252 - 0.065) / (sd * sqrt(252)) END AS sharpe,
+         CASE WHEN sd_down > 0 THEN (m * 252 - 0.065) / (sd_down * sqrt(252)) END AS sortino,
+         CASE WHEN pairs > 100 AND sxx > 0 THEN icpt * 252 END AS alpha,
+         CASE WHEN pairs > 100 AND sxx > 0 THEN slope END AS beta,
+         mdd AS max_drawdown, mdd_date AS worst_dd_date
+  FROM per_fund WHERE nrows >= 2
+)"""
+
+FUND_RISK_PROFILE_SQL = f"""WITH {RISK_PROFILE_CTE}
+SELECT * FROM risk_profile"""
+
+ALPHA_BETA_REPORT_SQL = f"""WITH {RISK_PROFILE_CTE}
+SELECT amfi_code, alpha, beta, max_drawdown, worst_dd_date FROM risk_profile"""
+
+FUND_SCORECARD_SQL = f"""WITH {RISK_PROFILE_CTE}, {DIM_FUND_CTE},
+j AS (
+  SELECT f.amfi_code, f.scheme_name, f.expense_ratio_pct, p.* EXCLUDE (amfi_code)
+  FROM dim_fund f LEFT JOIN risk_profile p USING (amfi_code)
+  WHERE p.cagr_3y IS NOT NULL AND p.sharpe IS NOT NULL AND p.alpha IS NOT NULL
+    AND f.expense_ratio_pct IS NOT NULL AND p.max_drawdown IS NOT NULL
+),
+r AS (
+  SELECT *, count(*) OVER () AS n,
+    rank() OVER (ORDER BY cagr_3y) + (count(*) OVER (PARTITION BY cagr_3y) - 1) / 2.0 AS r3,
+    rank() OVER (ORDER BY sharpe) + (count(*) OVER (PARTITION BY sharpe) - 1) / 2.0 AS rs,
+    rank() OVER (ORDER BY alpha) + (count(*) OVER (PARTITION BY alpha) - 1) / 2.0 AS ra,
+    rank() OVER (ORDER BY expense_ratio_pct DESC)
+      + (count(*) OVER (PARTITION BY expense_ratio_pct) - 1) / 2.0 AS re,
+    rank() OVER (ORDER BY max_drawdown) + (count(*) OVER (PARTITION BY max_drawdown) - 1) / 2.0 AS rd
+  FROM j
+),
+s AS (
+  SELECT * EXCLUDE (n, r3, rs, ra, re, rd),
+    CASE WHEN n > 1 THEN (r3 - 1) / (n - 1) * 100 * 0.30 END AS score_3y,
+    CASE WHEN n > 1 THEN (rs - 1) / (n - 1) * 100 * 0.25 END AS score_sharpe,
+    CASE WHEN n > 1 THEN (ra - 1) / (n - 1) * 100 * 0.20 END AS score_alpha,
+    CASE WHEN n > 1 THEN (re - 1) / (n - 1) * 100 * 0.15 END AS score_expense,
+    CASE WHEN n > 1 THEN (rd - 1) / (n - 1) * 100 * 0.10 END AS score_dd
+  FROM r
+)
+SELECT *, score_3y + score_sharpe + score_alpha + score_expense + score_dd AS composite_score FROM s"""
+
+SHARPE_ZERO_RATE_CTE = f"""{CLEAN_NAV_CTE}, {DIM_FUND_CTE},
+sharpes AS (
+  SELECT n.amfi_code,
+         CASE WHEN stddev_samp(r) > 0 THEN avg(r) * 252 / (stddev_samp(r) * sqrt(252)) END
+           AS sharpe_ratio,
+         any_value(f.scheme_name) AS scheme_name, any_value(f.risk_category) AS risk_category
+  FROM nav_returns n JOIN dim_fund f USING (amfi_code)
+  WHERE r IS NOT NULL GROUP BY n.amfi_code
+)"""
+
+SHARPE_RECOMMENDER_TABLE_SQL = f"""WITH {SHARPE_ZERO_RATE_CTE}
+SELECT amfi_code, sharpe_ratio, scheme_name, risk_category FROM sharpes"""
+
+RECOMMEND_BY_RISK_SQL = f"""WITH {SHARPE_ZERO_RATE_CTE},
+appetites(appetite, risk_category) AS (VALUES ('Low', 'Low'), ('Low', 'Moderately Low'),
+  ('Moderate', 'Moderate'), ('Moderate', 'Moderately High'), ('High', 'High'),
+  ('High', 'Very High')),
+r AS (
+  SELECT a.appetite, row_number() OVER (PARTITION BY a.appetite
+                                        ORDER BY s.sharpe_ratio DESC, s.amfi_code) AS rank,
+         s.amfi_code, s.scheme_name, s.risk_category, s.sharpe_ratio
+  FROM sharpes s JOIN appetites a USING (risk_category) WHERE s.sharpe_ratio IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 3"""
+
+VAR_CVAR_CTE = f"""{CLEAN_NAV_CTE}, {DIM_FUND_CTE},
+v AS (SELECT amfi_code, quantile_cont(r, 0.05) AS var_95 FROM nav_returns
+      WHERE r IS NOT NULL GROUP BY amfi_code),
+var_report AS (
+  SELECT v.amfi_code AS fund_id, any_value(f.scheme_name) AS fund_name, any_value(v.var_95) AS var_95,
+         avg(n.r) FILTER (WHERE n.r <= v.var_95) AS cvar_95
+  FROM v JOIN nav_returns n USING (amfi_code) JOIN dim_fund f ON f.amfi_code = v.amfi_code
+  WHERE n.r IS NOT NULL GROUP BY v.amfi_code
+)"""
+
+VAR_CVAR_REPORT_SQL = f"""WITH {VAR_CVAR_CTE}
+SELECT fund_id, fund_name, var_95, cvar_95 FROM var_report"""
+
+RISKIEST_FUNDS_SQL = f"""WITH {VAR_CVAR_CTE}
+SELECT * FROM (SELECT row_number() OVER (ORDER BY var_95, fund_id) AS rank, fund_id, fund_name,
+                      var_95, cvar_95 FROM var_report) WHERE rank <= 5"""
+
+PERFORMANCE_SUMMARY_SQL = f"""WITH {CLEAN_NAV_CTE}, {DIM_FUND_CTE},
+nifty AS (
+  SELECT date, close_value / lag(close_value) OVER (ORDER BY date) - 1 AS b
+  FROM (SELECT date, any_value(close_value) AS close_value FROM benchmark_indices
+        WHERE index_name = 'NIFTY50' AND close_value IS NOT NULL GROUP BY date)
+),
+per AS (
+  SELECT n.amfi_code, count(*) AS nrows, count(r) AS nret, arg_min(nav, n.date) AS first_nav,
+         arg_max(nav, n.date) AS last_nav, stddev_samp(r) AS sd,
+         covar_samp(r, b) FILTER (WHERE r IS NOT NULL AND b IS NOT NULL) AS cov,
+         var_samp(b) FILTER (WHERE r IS NOT NULL AND b IS NOT NULL) AS var_b,
+         count(*) FILTER (WHERE r IS NOT NULL AND b IS NOT NULL) AS pairs,
+         quantile_cont(r, 0.05) AS var95
+  FROM nav_returns n LEFT JOIN nifty USING (date) GROUP BY n.amfi_code
+)
+SELECT p.amfi_code, f.scheme_name, f.category, f.sub_category,
+       pow(last_nav / first_nav, 252.0 / nrows) - 1 AS cagr,
+       sd * sqrt(252) AS annualized_volatility,
+       CASE WHEN sd > 0 THEN (pow(last_nav / first_nav, 252.0 / nrows) - 1 - 0.07) / (sd * sqrt(252))
+       END AS sharpe_ratio,
+       CASE WHEN pairs >= 2 AND var_b > 0 THEN cov / var_b END AS beta,
+       var95 AS historical_var_95
+FROM per p JOIN dim_fund f USING (amfi_code) WHERE nret >= 2"""
+
+TRACKING_ERROR_SQL = f"""WITH {CLEAN_NAV_CTE},
+rng AS (SELECT max(date) AS last, CAST(max(date) - INTERVAL 3 YEAR AS DATE) AS start FROM clean_nav),
+idx AS (
+  SELECT index_name, date, close_value / lag(close_value) OVER (PARTITION BY index_name ORDER BY date) - 1 AS b
+  FROM (SELECT index_name, date, any_value(close_value) AS close_value FROM benchmark_indices
+        WHERE index_name IN ('NIFTY 100', 'NIFTY50') AND close_value IS NOT NULL
+          AND date BETWEEN (SELECT start FROM rng) AND (SELECT last FROM rng)
+        GROUP BY 1, 2)
+)
+SELECT n.amfi_code, i.index_name, stddev_samp(n.r - i.b) * sqrt(252) AS tracking_error
+FROM nav_returns n JOIN idx i USING (date)
+WHERE n.r IS NOT NULL AND i.b IS NOT NULL
+  AND n.date BETWEEN (SELECT start FROM rng) AND (SELECT last FROM rng)
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+FUND_VS_BENCHMARK_SQL = f"""WITH {CLEAN_NAV_CTE},
+c AS (
+  SELECT n.date, n.nav, i.close_value FROM clean_nav n
+  JOIN (SELECT date, any_value(close_value) AS close_value FROM benchmark_indices
+        WHERE index_name = 'NIFTY50' AND close_value IS NOT NULL GROUP BY date) i USING (date)
+  WHERE n.amfi_code = 100001
+)
+SELECT date, 100 * nav / first_value(nav) OVER (ORDER BY date) AS fund_100,
+       100 * close_value / first_value(close_value) OVER (ORDER BY date) AS index_100
+FROM c"""
+
+NAV_PANEL_FILL_SQL = f"""WITH {CLEAN_NAV_CTE},
+d AS (SELECT DISTINCT date FROM clean_nav),
+f AS (SELECT amfi_code, min(date) AS first_date FROM clean_nav GROUP BY amfi_code),
+grid AS (SELECT f.amfi_code, d.date FROM f JOIN d ON d.date >= f.first_date)
+SELECT g.amfi_code, g.date,
+       last_value(n.nav IGNORE NULLS) OVER (PARTITION BY g.amfi_code ORDER BY g.date
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nav
+FROM grid g LEFT JOIN clean_nav n USING (amfi_code, date)"""
+
+ROLLING_SHARPE_LEADERS_SQL = f"""WITH {SHARPE_ZERO_RATE_CTE},
+leaders AS (SELECT amfi_code FROM sharpes WHERE sharpe_ratio IS NOT NULL
+            ORDER BY sharpe_ratio DESC, amfi_code LIMIT 5),
+r AS (
+  SELECT amfi_code, date,
+         count(r) OVER w AS k, avg(r) OVER w AS m, stddev_samp(r) OVER w AS s
+  FROM nav_returns WHERE r IS NOT NULL AND amfi_code IN (SELECT amfi_code FROM leaders)
+  WINDOW w AS (PARTITION BY amfi_code ORDER BY date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)
+)
+SELECT amfi_code, date, CASE WHEN k >= 90 THEN m END AS rolling_mean,
+       CASE WHEN k >= 90 THEN s END AS rolling_sd,
+       CASE WHEN k >= 90 AND s > 0 THEN m / s * sqrt(252) END AS rolling_sharpe
+FROM r"""
