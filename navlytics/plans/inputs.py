@@ -124,13 +124,13 @@ CLEAN_PERFORMANCE_CTE = r"""
 clean_perf AS (
   SELECT amfi_code,
          CASE WHEN regexp_matches(return_1yr_pct, '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$')
-              THEN CAST(return_1yr_pct AS DOUBLE) END AS return_1yr_pct,
+              THEN TRY_CAST(return_1yr_pct AS DOUBLE) END AS return_1yr_pct,
          CASE WHEN regexp_matches(return_3yr_pct, '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$')
-              THEN CAST(return_3yr_pct AS DOUBLE) END AS return_3yr_pct,
+              THEN TRY_CAST(return_3yr_pct AS DOUBLE) END AS return_3yr_pct,
          CASE WHEN regexp_matches(return_5yr_pct, '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$')
-              THEN CAST(return_5yr_pct AS DOUBLE) END AS return_5yr_pct,
+              THEN TRY_CAST(return_5yr_pct AS DOUBLE) END AS return_5yr_pct,
          CASE WHEN regexp_matches(benchmark_3yr_pct, '^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$')
-              THEN CAST(benchmark_3yr_pct AS DOUBLE) END AS benchmark_3yr_pct,
+              THEN TRY_CAST(benchmark_3yr_pct AS DOUBLE) END AS benchmark_3yr_pct,
          alpha, beta, sharpe_ratio, sortino_ratio, std_dev_ann_pct, max_drawdown_pct, aum_crore,
          CASE WHEN expense_ratio_pct < 0.1 THEN 0.1 WHEN expense_ratio_pct > 2.5 THEN 2.5
               ELSE expense_ratio_pct END AS expense_ratio_pct,

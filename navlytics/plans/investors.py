@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from navlytics.operators import distributions, investors, recommend, reports
-from navlytics.plans.inputs import clean_txn_rows, dim_fund, nav_calendar
+from navlytics.plans.inputs import (CLEAN_NAV_CTE, CLEAN_TRANSACTIONS_CTE, DIM_FUND_CTE,
+                                    clean_txn_rows, dim_fund, nav_calendar)
 
 log = logging.getLogger(__name__)
 
@@ -63,3 +64,134 @@ def sip_amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 def sip_demographic_share(spark: SparkSession, root: str) -> DataFrame:
     sips = clean_txn_rows(spark, root).filter("transaction_type = 'SIP'")
     return distributions.share_by_dimensions(sips, ["age_group", "gender"])
+
+
+# DuckDB SQL stating what the investor jobs return, over the raw tables; the
+# tests run it beside the Spark jobs and compare the results.
+
+INVESTOR_COHORTS_SQL = f"""WITH {CLEAN_TRANSACTIONS_CTE}, {DIM_FUND_CTE},
+c AS (SELECT investor_id, year(min(transaction_date)) AS cohort_year FROM clean_txn GROUP BY 1),
+t AS (SELECT x.*, c.cohort_year FROM clean_txn x JOIN c USING (investor_id)),
+per AS (
+  SELECT cohort_year, count(DISTINCT investor_id) AS investor_count,
+         avg(amount_inr) FILTER (WHERE transaction_type = 'SIP') AS avg_sip_amount,
+         sum(amount_inr) AS total_invested
+  FROM t GROUP BY 1
+),
+fund_sums AS (
+  SELECT cohort_year, amfi_code, sum(amount_inr) AS s FROM t WHERE amfi_code IS NOT NULL GROUP BY 1, 2
+),
+top AS (
+  SELECT cohort_year, amfi_code AS top_fund_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY cohort_year ORDER BY s DESC, amfi_code) AS rn
+    FROM fund_sums) WHERE rn = 1
+)
+SELECT p.cohort_year, p.investor_count, p.avg_sip_amount, p.total_invested,
+       p.total_invested / p.investor_count AS avg_investment_per_investor, top.top_fund_code,
+       (SELECT any_value(scheme_name) FROM dim_fund f WHERE f.amfi_code = top.top_fund_code) AS top_fund
+FROM per p LEFT JOIN top USING (cohort_year)"""
+
+COHORT_RETENTION_SQL = f"""WITH {CLEAN_TRANSACTIONS_CTE},
+a AS (SELECT DISTINCT investor_id, date_trunc('month', transaction_date) AS m FROM clean_txn),
+c AS (SELECT investor_id, min(m) AS cohort_month FROM a GROUP BY 1),
+cells AS (
+  SELECT c.cohort_month,
+         CAST(12 * (year(a.m) - year(c.cohort_month)) + month(a.m) - month(c.cohort_month) AS INT)
+           AS month_index,
+         count(*) AS investors
+  FROM a JOIN c USING (investor_id) GROUP BY 1, 2
+)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, month_index, investors,
+       investors / max(investors) FILTER (WHERE month_index = 0) OVER (PARTITION BY cohort_month)
+         AS retention
+FROM cells"""
+
+SIP_CONTINUITY_CTE = f"""{CLEAN_TRANSACTIONS_CTE},
+sip_continuity AS (
+  SELECT investor_id, count(*) AS sip_count,
+         (max(transaction_date) - min(transaction_date)) / (count(*) - 1) AS avg_gap_days,
+         CASE WHEN (max(transaction_date) - min(transaction_date)) / (count(*) - 1) > 35
+              THEN 'at-risk' ELSE 'healthy' END AS status
+  FROM clean_txn WHERE transaction_type = 'SIP' GROUP BY investor_id HAVING count(*) >= 6
+)"""
+
+SIP_CONTINUITY_SQL = f"""WITH {SIP_CONTINUITY_CTE}
+SELECT * FROM sip_continuity"""
+
+SIP_CONTINUITY_RATE_SQL = f"""WITH {SIP_CONTINUITY_CTE}
+SELECT count(*) AS eligible, count(*) FILTER (WHERE status = 'healthy') AS healthy,
+       count(*) FILTER (WHERE status = 'at-risk') AS at_risk,
+       coalesce(100.0 * count(*) FILTER (WHERE status = 'healthy') / nullif(count(*), 0), 0.0)
+         AS rate_pct
+FROM sip_continuity"""
+
+SIP_YOY_GROWTH_SQL = f"""WITH {CLEAN_TRANSACTIONS_CTE}, {CLEAN_NAV_CTE},
+y AS (
+  SELECT year(transaction_date) AS year, sum(amount_inr) AS total_sip FROM clean_txn
+  WHERE transaction_type = 'SIP'
+    AND transaction_date BETWEEN (SELECT min(date) FROM clean_nav) AND (SELECT max(date) FROM clean_nav)
+  GROUP BY 1
+),
+l AS (SELECT *, lag(total_sip) OVER (ORDER BY year) AS prev_year_sip FROM y)
+SELECT year, total_sip, prev_year_sip,
+       round(100.0 * (total_sip - prev_year_sip) / prev_year_sip, 2) AS yoy_growth_pct
+FROM l"""
+
+SIP_DEMOGRAPHIC_SHARE_SQL = f"""WITH {CLEAN_TRANSACTIONS_CTE},
+p AS (
+  SELECT 'age_group' AS dimension, age_group AS value FROM clean_txn WHERE transaction_type = 'SIP'
+  UNION ALL
+  SELECT 'gender', gender FROM clean_txn WHERE transaction_type = 'SIP'
+),
+c AS (SELECT dimension, value, count(*) AS n FROM p WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT dimension, value, n, 100.0 * n / sum(n) OVER (PARTITION BY dimension) AS pct FROM c"""
+
+INVESTOR_PROFILE_SQL = f"""WITH {SIP_CONTINUITY_CTE}
+SELECT t.investor_id, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+       year(min(transaction_date)) AS cohort_year, count(*) AS txn_count,
+       coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'SIP'), 0.0) AS sip_amount,
+       coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'LUMPSUM'), 0.0) AS lumpsum_amount,
+       coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'REDEMPTION'), 0.0)
+         AS redemption_amount,
+       count(DISTINCT amfi_code) AS funds, any_value(s.status) AS sip_status,
+       arg_max(kyc_status, (transaction_date, line_no)) AS latest_kyc
+FROM clean_txn t LEFT JOIN sip_continuity s USING (investor_id)
+GROUP BY t.investor_id"""
+
+RECOMMEND_BY_HISTORY_SQL = f"""WITH {CLEAN_TRANSACTIONS_CTE}, {DIM_FUND_CTE},
+cat_sums AS (
+  SELECT t.investor_id, f.category, sum(t.amount_inr) AS s
+  FROM clean_txn t JOIN dim_fund f USING (amfi_code) WHERE f.category IS NOT NULL GROUP BY 1, 2
+),
+fav AS (
+  SELECT investor_id, category FROM (
+    SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY s DESC, category) AS rn
+    FROM cat_sums) WHERE rn = 1
+),
+traded AS (SELECT DISTINCT investor_id, amfi_code FROM clean_txn WHERE amfi_code IS NOT NULL),
+cand AS (
+  SELECT fav.investor_id, f.amfi_code, f.scheme_name, f.category, f.expense_ratio_pct
+  FROM fav JOIN dim_fund f USING (category)
+  WHERE NOT EXISTS (SELECT 1 FROM traded x WHERE x.investor_id = fav.investor_id
+                                              AND x.amfi_code = f.amfi_code)
+)
+SELECT * FROM (
+  SELECT investor_id, row_number() OVER (PARTITION BY investor_id
+                                         ORDER BY expense_ratio_pct NULLS LAST, amfi_code) AS rank,
+         amfi_code, scheme_name, category, expense_ratio_pct FROM cand)
+WHERE rank <= 3"""
+
+SIP_AMOUNT_BOX_STATS_SQL = f"""WITH {CLEAN_TRANSACTIONS_CTE},
+s AS (SELECT age_group, amount_inr FROM clean_txn WHERE transaction_type = 'SIP'),
+q AS (
+  SELECT age_group, quantile_cont(amount_inr, 0.25) AS q1, quantile_cont(amount_inr, 0.5) AS median,
+         quantile_cont(amount_inr, 0.75) AS q3
+  FROM s WHERE age_group IN ('18-25', '25-35', '35-45', '45-55', '55+') GROUP BY 1
+)
+SELECT q.age_group, q1, median, q3,
+       min(amount_inr) FILTER (WHERE amount_inr >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+       max(amount_inr) FILTER (WHERE amount_inr <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
+       count(*) FILTER (WHERE amount_inr < q1 - 1.5 * (q3 - q1) OR amount_inr > q3 + 1.5 * (q3 - q1))
+         AS outliers,
+       (SELECT quantile_cont(amount_inr, 0.95) FROM s) AS p95_all
+FROM q JOIN s USING (age_group) GROUP BY q.age_group, q1, median, q3"""
