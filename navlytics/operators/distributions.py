@@ -47,7 +47,8 @@ def return_histogram(spark: SparkSession, returns: DataFrame, bins: int = 100) -
     return (grid.join(counts, "bin", "left")
             .select("bin", (lo + (F.col("bin") - 1) * width).alias("lo"),
                     (lo + F.col("bin") * width).alias("hi"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
+                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+            .orderBy("bin"))
 
 
 def _density_partials(points: int, lo: float, hi: float, h: float):
