@@ -46,9 +46,11 @@ def first_valid_nav(raw_nav: DataFrame) -> DataFrame:
 
     Rows with unparsable dates or a nav that is null, NaN or not above 0 are
     dropped before choosing, so an invalid first row yields to a valid later
-    one.  The shuffle is by fund only, which is also what the gap fill needs.
+    one.  ``min_by`` is combined map-side, so repeated copies of a (fund, day)
+    collapse inside each scan task before the shuffle; however many copies
+    one fund or day has, at most one row per (fund, day) per task is sent.
     """
-    return (valid_nav_rows(raw_nav).repartition("amfi_code")
+    return (valid_nav_rows(raw_nav)
             .groupBy("amfi_code", F.col("parsed_date").alias("date"))
             .agg(F.min_by("nav", "line_no").alias("nav")))
 
