@@ -95,22 +95,52 @@ def return_density(returns: DataFrame, points: int = 200) -> DataFrame:
             .select("point", "x", (F.col("_s") * scale).alias("density")))
 
 
+QUANTILE_BUCKETS = 256
+
+
+def _join_on_groups(left: DataFrame, right: DataFrame, groups: list[str]) -> DataFrame:
+    """Join on the group columns, a null group matching a null group."""
+    renamed = right.withColumnsRenamed({g: f"_k_{g}" for g in groups})
+    cond = [left[g].eqNullSafe(renamed[f"_k_{g}"]) for g in groups]
+    return left.join(renamed, cond).drop(*[f"_k_{g}" for g in groups])
+
+
 def exact_quantiles(df: DataFrame, groups: list[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
-    """Exact, linearly interpolated percentiles per group.
+                    probs: dict[str, float], buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+    """Exact, linearly interpolated percentiles per group (null values ignored).
 
     Values are first counted per (group, value) with a map-side combined
-    aggregate; the running count is then taken over the distinct values
-    only, so the work per group is bounded by its distinct values, not its
-    rows.  The value at 0-based position k is the smallest value whose
-    running count exceeds k.
+    aggregate, so the work is bounded by distinct values, not rows.  The
+    0-based position k of a group's sorted values is then held by the
+    smallest value whose running count exceeds k.  The running count is not
+    one window over the whole group (a single group, such as an overall
+    percentile, would sort all its distinct values in one task): each
+    group's distinct values are cut into ``buckets`` value ranges at
+    approximate quantiles of those values, every range is counted and
+    sorted in its own window partition, and the counts of the ranges below
+    are added as an offset.  The cut points only balance the work; the
+    result stays exact.
     """
-    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    running = counted.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*groups)))
     v = F.col(value)
+    counted = (df.filter(v.isNotNull())
+               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
+    cuts = [i / buckets for i in range(1, buckets)]
+    edges = counted.groupBy(*groups).agg(
+        F.percentile_approx(value, cuts, 10 * buckets).alias("_edges"))
+    keyed = (_join_on_groups(counted, edges, groups)
+             .withColumn("_b", F.size(F.filter("_edges", lambda e: e < v)))
+             .drop("_edges"))
+    per_bucket = keyed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
+    below = Window.partitionBy(*groups).orderBy("_b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *groups, "_b",
+        F.coalesce(F.sum("_bc").over(below), F.lit(0)).alias("_off"),
+        F.sum("_bc").over(Window.partitionBy(*groups)).alias("_n"))
+    w = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = (_join_on_groups(keyed, offsets, [*groups, "_b"])
+               .withColumn("_cum", F.col("_off") + F.sum("_c").over(w)))
     aggs = [F.first("_n").alias("_n")]
     for name, p in probs.items():
         pos = p * (F.col("_n") - 1)

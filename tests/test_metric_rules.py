@@ -207,3 +207,18 @@ def test_exact_quantiles_match_numpy(spark):
     assert got["a"].q1 == pytest.approx(np.percentile(values, 25))
     assert got["a"].p95 == pytest.approx(np.percentile(values, 95))
     assert got["b"].q1 == 5.0 and got["b"].n == 1
+
+
+def test_exact_quantiles_across_value_ranges(spark):
+    # Few value ranges, so each group's sorted values span several window partitions;
+    # a null group is a group of its own and null values are not counted.
+    rng = np.random.default_rng(8)
+    values = np.round(rng.normal(50, 20, 1500), 1)
+    rows = [(None, float(v)) for v in values] + [(None, None), ("c", 2.0), ("c", 2.0), ("c", 9.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    probs = {"p05": 0.05, "q1": 0.25, "median": 0.5, "p95": 0.95, "top": 1.0}
+    got = {r.g: r for r in distributions.exact_quantiles(df, ["g"], "v", probs, buckets=4).collect()}
+    assert got[None].n == len(values)
+    for name, p in probs.items():
+        assert getattr(got[None], name) == pytest.approx(np.percentile(values, 100 * p))
+        assert getattr(got["c"], name) == pytest.approx(np.percentile([2.0, 2.0, 9.0], 100 * p))
