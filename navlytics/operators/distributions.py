@@ -106,9 +106,12 @@ def _join_on_groups(left: DataFrame, right: DataFrame, groups: list[str]) -> Dat
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str,
-                    probs: dict[str, float], buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+                    probs: dict[str, float], buckets: int = QUANTILE_BUCKETS,
+                    weight: str | None = None) -> DataFrame:
     """Exact, linearly interpolated percentiles per group (null values ignored).
 
+    Each row counts once, or ``weight`` times when rows are already counts.
+
     Values are first counted per (group, value) with a map-side combined
     aggregate, so the work is bounded by distinct values, not rows.  The
     0-based position k of a group's sorted values is then held by the
@@ -122,8 +125,9 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
     result stays exact.
     """
     v = F.col(value)
+    tally = F.sum(weight) if weight else F.count(F.lit(1))
     counted = (df.filter(v.isNotNull())
-               .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
+               .groupBy(*groups, value).agg(tally.cast("long").alias("_c")))
     cuts = [i / buckets for i in range(1, buckets)]
     edges = counted.groupBy(*groups).agg(
         F.percentile_approx(value, cuts, 10 * buckets).alias("_edges"))
@@ -157,14 +161,24 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str,
     return per_group.select(*out)
 
 
-def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, whiskers at 1.5 IQR and outlier counts per group."""
-    q = exact_quantiles(values, [group], value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+def box_stats(values: DataFrame, group: str, value: str,
+              weight: str | None = None) -> DataFrame:
+    """Quartiles, whiskers at 1.5 IQR and outlier counts per group.
+
+    Rows count once each, or ``weight`` times when they are already counts.
+    """
+    q = exact_quantiles(values, [group], value, {"q1": 0.25, "median": 0.5, "q3": 0.75},
+                        weight=weight)
+    return _with_whiskers(q, values, group, value, weight)
+
+
+def _with_whiskers(q: DataFrame, values: DataFrame, group: str, value: str,
+                   weight: str | None) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
-    fences = q.select(group, "q1", "median", "q3",
-                      (F.col("q1") - 1.5 * iqr).alias("_lo_fence"),
+    fences = q.select("*", (F.col("q1") - 1.5 * iqr).alias("_lo_fence"),
                       (F.col("q3") + 1.5 * iqr).alias("_hi_fence"))
-    counted = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    tally = F.sum(weight) if weight else F.count(F.lit(1))
+    counted = values.groupBy(group, value).agg(tally.cast("long").alias("_c"))
     v = F.col(value)
     inside = (v >= F.col("_lo_fence")) & (v <= F.col("_hi_fence"))
     whiskers = counted.join(fences.select(group, "_lo_fence", "_hi_fence"), group).groupBy(group).agg(
@@ -175,13 +189,28 @@ def box_stats(values: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def sip_amount_box_stats(txn: DataFrame, age_groups: list[str]) -> DataFrame:
-    """SIP amount box figures per standard age group, plus the overall 95th percentile."""
-    sips = txn.filter(F.col("transaction_type") == "SIP").select("age_group", "amount_inr")
-    stats = box_stats(sips.filter(F.col("age_group").isin(age_groups)), "age_group", "amount_inr")
-    p95 = exact_quantiles(sips.withColumn("_all", F.lit(1)), ["_all"], "amount_inr",
-                          {"p95": 0.95}).select("p95").scalar()
+    """SIP amount box figures per standard age group, plus the overall 95th percentile.
+
+    SIP rows are counted once per (age group, amount); the standard groups
+    and the overall distribution (every SIP, any age group) are stacked from
+    those counts and ranked in a single exact-quantile pass.
+    """
+    counted = (txn.filter(F.col("transaction_type") == "SIP")
+               .groupBy("age_group", "amount_inr").agg(F.count(F.lit(1)).alias("_c")))
+    standard = counted.filter(F.col("age_group").isin(age_groups))
+    overall = counted.groupBy("amount_inr").agg(F.sum("_c").alias("_c"))
+    stacked = (standard.select(F.lit(False).alias("_all"), "age_group", "amount_inr", "_c")
+               .unionByName(overall.select(F.lit(True).alias("_all"),
+                                           F.lit(None).cast("string").alias("age_group"),
+                                           "amount_inr", "_c")))
+    q = exact_quantiles(stacked, ["_all", "age_group"], "amount_inr",
+                        {"q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}, weight="_c")
+    p95_all = F.max(F.when(F.col("_all"), F.col("p95"))).over(Window.partitionBy())
+    q = q.withColumn("p95_all", p95_all).filter(~F.col("_all"))
+    stats = _with_whiskers(q.select("age_group", "q1", "median", "q3", "p95_all"),
+                           standard, "age_group", "amount_inr", "_c")
     return stats.select("age_group", "q1", "median", "q3", "whisker_lo", "whisker_hi",
-                        "outliers", p95.alias("p95_all"))
+                        "outliers", "p95_all")
 
 
 def sip_amount_quantiles_approx(txn: DataFrame, accuracy: int = 10000) -> DataFrame:
