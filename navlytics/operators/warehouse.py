@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from navlytics.operators.quality import primary_key_violations
@@ -50,11 +50,14 @@ def load_star_schema(spark: SparkSession, tables: dict[str, DataFrame],
     n_bad = spark.read.parquet(f"{out_root}/key_violations").count()
     if n_bad:
         log.warning("primary key violations: %d keys (see key_violations)", n_bad)
-    expected = {}
+    # Rows are counted while they are written, so no table is computed twice.
+    observed = {}
     for name, df in tables.items():
         if name in RECONCILED:
-            expected[name] = df.count()
+            observed[name] = Observation(f"{name}_rows")
+            df = df.observe(observed[name], F.count(F.lit(1)).alias("rows"))
         df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    expected = {name: obs.get["rows"] for name, obs in observed.items()}
     rows = []
     for name in RECONCILED:
         loaded = spark.read.parquet(f"{out_root}/{name}").count()
@@ -64,3 +67,17 @@ def load_star_schema(spark: SparkSession, tables: dict[str, DataFrame],
                         name, expected[name], loaded)
         rows.append((name, expected[name], loaded, ok))
     return spark.createDataFrame(rows, "table_name string, expected bigint, loaded bigint, ok boolean")
+
+
+def warehouse_sql(spark: SparkSession, warehouse_root: str, query: str,
+                  args: dict | None = None) -> DataFrame:
+    """Run SQL with bound named parameters over the loaded star schema.
+
+    Every table written by ``load_star_schema`` under ``warehouse_root`` is
+    registered as a temporary view under its own name.  Parameters
+    (``:name`` markers) are bound by Spark as literals, never formatted
+    into the query text.
+    """
+    for name in PRIMARY_KEYS:
+        spark.read.parquet(f"{warehouse_root}/{name}").createOrReplaceTempView(name)
+    return spark.sql(query, args=args)
