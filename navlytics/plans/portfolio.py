@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navlytics.operators import distributions, metrics, portfolio
+from navlytics.operators import cleaning, distributions, metrics, portfolio
 from navlytics.operators.cleaning import first_valid_nav
 from navlytics.plans.inputs import (CLEAN_NAV_CTE, CLEAN_PERFORMANCE_CTE, DIM_FUND_CTE, clean_nav,
                                     clean_perf, dim_fund, raw)
@@ -37,15 +37,23 @@ def _nav_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_correlation(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Correlation matrix of the ten largest funds by supplied AUM."""
+    """Correlation matrix of the ten largest funds by supplied AUM.
+
+    NAV cleaning works fund by fund, so the raw NAV rows are narrowed to the
+    (at most ``k``) chosen funds before cleaning: the work follows the size
+    of the selection, not of the whole NAV file.
+    """
     perf = clean_perf(spark, root)
     order = Window.orderBy(F.col("aum_crore").desc_nulls_last(), F.col("amfi_code").asc())
     top = (perf.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k)
            .select("amfi_code").distinct()
-           .join(dim_fund(spark, root).select("amfi_code"), "amfi_code", "left_semi")
-           .join(_nav_codes(spark, root), "amfi_code", "left_semi"))
-    selected = top.withColumn("position", F.row_number().over(Window.orderBy("amfi_code")))
-    return portfolio.return_correlation(_returns(spark, root), selected)
+           .join(dim_fund(spark, root).select("amfi_code"), "amfi_code", "left_semi"))
+    raw_nav = raw(spark, root, "nav_history").join(F.broadcast(top), "amfi_code", "left_semi")
+    with_nav = top.join(first_valid_nav(raw_nav).select("amfi_code").distinct(),
+                        "amfi_code", "left_semi")
+    selected = with_nav.withColumn("position", F.row_number().over(Window.orderBy("amfi_code")))
+    returns = metrics.fund_returns(cleaning.clean_nav_history(raw_nav))
+    return portfolio.return_correlation(returns, selected)
 
 
 def _covariance(spark: SparkSession, root: str) -> DataFrame:
