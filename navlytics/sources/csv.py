@@ -42,20 +42,23 @@ def with_file_order(df: DataFrame, column: str = LINE_COLUMN) -> DataFrame:
     A file is read in splits starting at known byte offsets, and a split
     holds fewer lines than bytes, so ``split start + row index in split`` is
     strictly increasing through the file.  The row index is counted in a
-    window over one split at a time (bounded by the split size); files are
-    ordered by name through a table of one row per file.
+    window over one split at a time (bounded by the split size).  Files are
+    taken in path order, each shifted by the total size of the files before
+    it (a table of one row per file), so the numbers stay below the total
+    byte count and spread evenly over it, as range bucketing expects.
     """
-    tagged = df.select("*", F.col("_metadata.file_name").alias("_file"),
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_size").alias("_size"),
                        F.col("_metadata.file_block_start").alias("_start"),
                        F.monotonically_increasing_id().alias("_id"))
     split = Window.partitionBy("_file", "_start").orderBy("_id")
-    files = (tagged.select("_file").distinct()
-             .withColumn("_file_no", F.row_number().over(Window.orderBy("_file")) - 1))
-    position = (F.col("_file_no") * F.lit(1 << 44) + F.col("_start")
-                + F.row_number().over(split) - 1)
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (tagged.select("_file", "_size").distinct()
+             .select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base")))
+    position = F.col("_base") + F.col("_start") + F.row_number().over(split) - 1
     return (tagged.join(files, "_file")
             .withColumn(column, position.cast("long"))
-            .drop("_file", "_start", "_id", "_file_no"))
+            .drop("_file", "_size", "_start", "_id", "_base"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -50,6 +50,7 @@ def test_read_csv_types_missing_values_and_file_order(spark):
     ordered = got.sort_values("line_no").reset_index(drop=True)
     assert ordered.line_no.is_unique
     assert list(ordered.date) == [f"{i % 28 + 1:02d}-01-2024" for i in range(400)]
+    assert ordered.line_no.max() < os.path.getsize(path)
     assert pd.isna(ordered.nav[7]) and pd.isna(ordered.nav[8])
     assert ordered.nav[9] == pytest.approx(10.09)
 
@@ -67,6 +68,18 @@ def _write_csv_folder(src: str, tables: list[str]) -> str:
     return folder
 
 
+def test_file_order_runs_across_files(spark):
+    folder = scratch()
+    for name, rows in [("b.csv", range(50, 80)), ("a.csv", range(0, 50))]:
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("seq\n" + "".join(f"{i}\n" for i in rows))
+    got = (csv.with_file_order(spark.read.option("header", True).csv(folder))
+           .toPandas().sort_values("line_no"))
+    assert [int(v) for v in got.seq] == list(range(80))
+    total = sum(os.path.getsize(os.path.join(folder, n)) for n in ["a.csv", "b.csv"])
+    assert got.line_no.max() < total
+
+
 def test_ingested_csv_folder_gives_the_same_results(spark):
     src = data_dir("odd")
     tables = ["fund_master", "nav_history", "benchmark_indices", "scheme_performance"]
