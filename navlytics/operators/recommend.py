@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from navlytics.operators.joins import join_dimension
+
 # Risk appetite and the fund risk categories it accepts, compared exactly.
 APPETITE_CATEGORIES = {
     "Low": ["Low", "Moderately Low"],
@@ -39,14 +41,16 @@ def recommend_by_history(txn: DataFrame, funds: DataFrame, n: int = 3) -> DataFr
     Category funds are ranked by cost once.  Each investor is expanded only
     to the first ``n + k`` ranks of their category, k being how many of its
     funds they already traded, and the traded ones are removed by an anti
-    join on (investor, fund); no investor-by-fund product is formed.
+    join on (investor, fund); no investor-by-fund product is formed.  The
+    per-investor rows meet the fund catalog on a hot fund and on a handful
+    of (category, rank) keys, so those joins go through ``join_dimension``.
     """
     catalog = funds.select("amfi_code", "category", "scheme_name", "expense_ratio_pct")
     traded = (txn.filter(F.col("amfi_code").isNotNull())
               .groupBy("investor_id", "amfi_code")
               .agg(F.sum("amount_inr").alias("amount")))
-    traded_cat = traded.join(
-        catalog.filter(F.col("category").isNotNull()).select("amfi_code", "category"),
+    traded_cat = join_dimension(
+        traded, catalog.filter(F.col("category").isNotNull()).select("amfi_code", "category"),
         "amfi_code")
     per_cat = traded_cat.groupBy("investor_id", "category").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("k"))
@@ -61,7 +65,7 @@ def recommend_by_history(txn: DataFrame, funds: DataFrame, n: int = 3) -> DataFr
     wanted = favourite.select(
         "investor_id", "category",
         F.explode(F.sequence(F.lit(1), F.col("k") + n)).alias("cost_rank"))
-    candidates = (wanted.join(ranked, ["category", "cost_rank"])
+    candidates = (join_dimension(wanted, ranked, ["category", "cost_rank"])
                   .join(traded.select("investor_id", "amfi_code"),
                         ["investor_id", "amfi_code"], "left_anti"))
     w = Window.partitionBy("investor_id").orderBy("cost_rank")
