@@ -25,8 +25,9 @@ def join_dimension(facts: DataFrame, dim: DataFrame, on: str | list[str],
 
     The dimension's rows are counted first (a small job).  At most
     ``row_limit`` rows (default ``BROADCAST_ROW_LIMIT``): broadcast hash
-    join, the fact side is not shuffled.  Above it: every fact row takes a sub-key from a hash of its values and
-    every dimension row is repeated for each sub-key, so a hot key's rows
+    join, the fact side is not shuffled.  Above it: every fact row takes a
+    sub-key from a hash of its values and every dimension row is repeated
+    for each sub-key, so a hot key's rows
     are shared by ``salts`` tasks while each fact row still meets each
     matching dimension row exactly once.  The sub-key is a function of the
     row, so a recomputed task sends every row where it went before; exact
