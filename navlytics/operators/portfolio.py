@@ -101,14 +101,17 @@ def _pair_moments(wide: DataFrame, size: int, group: str) -> DataFrame:
 
 def _pairs_long(moments: DataFrame, members: DataFrame, size: int, group: str,
                 value: callable) -> DataFrame:
-    cells = []
-    for i in range(1, size + 1):
-        for j in range(1, size + 1):
-            a, b = min(i, j), max(i, j)
-            cells.append(F.struct(F.lit(i).alias("pos_a"), F.lit(j).alias("pos_b"),
-                                  value(i, j, f"c{a}_{b}").alias("v"),
-                                  F.col(f"m{i}").alias("mean")))
-    long = moments.select(group, "_n", F.inline(F.array(*cells)))
+    # One array of size * size pair values in row-major order; a cell's
+    # index gives both positions, so each pair row is one posexplode output.
+    cells = [value(i, j, f"c{min(i, j)}_{max(i, j)}")
+             for i in range(1, size + 1) for j in range(1, size + 1)]
+    means = F.array(*[F.col(f"m{i}") for i in range(1, size + 1)])
+    exploded = moments.select(group, "_n", means.alias("_means"),
+                              F.posexplode(F.array(*cells)).alias("_k", "v"))
+    pos_a = (F.floor(F.col("_k") / size) + 1).cast("int")
+    long = exploded.select(group, "_n", "v", pos_a.alias("pos_a"),
+                           (F.col("_k") % size + 1).cast("int").alias("pos_b"),
+                           F.element_at("_means", pos_a).alias("mean"))
     ma = members.select(F.col(group), F.col("position").alias("pos_a"),
                         F.col("amfi_code").alias("fund_a"))
     mb = members.select(F.col(group), F.col("position").alias("pos_b"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlytics.operators import cleaning, distributions, metrics, portfolio
@@ -39,19 +39,25 @@ def _nav_codes(spark: SparkSession, root: str) -> DataFrame:
 def return_correlation(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Correlation matrix of the ten largest funds by supplied AUM.
 
-    NAV cleaning works fund by fund, so the raw NAV rows are narrowed to the
-    (at most ``k``) chosen funds before cleaning: the work follows the size
+    The selection is the first ``k`` performance rows by AUM whose codes are
+    in the fund master and have a valid price.  It holds at most ``k`` codes,
+    a bound fixed by the request, not by the data: it is taken with a
+    map-side top-k, brought to the driver once, and reaches the NAV scan as
+    a pushed-down ``IN`` filter.  NAV cleaning works fund by fund, so only
+    the chosen funds' rows are read and cleaned; the work follows the size
     of the selection, not of the whole NAV file.
     """
     perf = clean_perf(spark, root)
-    order = Window.orderBy(F.col("aum_crore").desc_nulls_last(), F.col("amfi_code").asc())
-    top = (perf.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k)
-           .select("amfi_code").distinct()
-           .join(dim_fund(spark, root).select("amfi_code"), "amfi_code", "left_semi"))
-    raw_nav = raw(spark, root, "nav_history").join(F.broadcast(top), "amfi_code", "left_semi")
-    with_nav = top.join(first_valid_nav(raw_nav).select("amfi_code").distinct(),
-                        "amfi_code", "left_semi")
-    selected = with_nav.withColumn("position", F.row_number().over(Window.orderBy("amfi_code")))
+    first_rows = (perf.orderBy(F.col("aum_crore").desc_nulls_last(), F.col("amfi_code").asc())
+                  .select("amfi_code").limit(k))
+    top = first_rows.join(dim_fund(spark, root).select("amfi_code"), "amfi_code", "left_semi")
+    codes = sorted({row.amfi_code for row in top.collect()})
+    raw_nav = raw(spark, root, "nav_history").filter(F.col("amfi_code").isin(codes))
+    priced = sorted(row.amfi_code for row in
+                    first_valid_nav(raw_nav).select("amfi_code").distinct().collect())
+    code_type = raw_nav.schema["amfi_code"].dataType.simpleString()
+    selected = spark.createDataFrame([(i + 1, c) for i, c in enumerate(priced)],
+                                     f"position int, amfi_code {code_type}")
     returns = metrics.fund_returns(cleaning.clean_nav_history(raw_nav))
     return portfolio.return_correlation(returns, selected)
 

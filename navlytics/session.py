@@ -21,16 +21,22 @@ DEFAULT_CONF = {
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None,
-                  app_name: str = "navlytics") -> SparkSession:
+                  app_name: str = "navlytics",
+                  driver_memory: str = "8g") -> SparkSession:
     """Build (or reuse) a session with the library's defaults.
 
     On a cluster the session normally comes from the platform and already
     names ``spark.checkpoint.dir``; this helper is for local runs and tests.
+    In local mode every task runs inside the driver JVM, so its heap is
+    sized here (Spark's default of 1 GB leaves eight task threads short of
+    memory); it only takes effect when this call starts the JVM.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local") and driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
