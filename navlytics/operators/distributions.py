@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from navlytics.session import materialize
+
 
 def return_moments(returns: DataFrame) -> DataFrame:
     """Count, mean, population sd, biased skewness and excess kurtosis (one row)."""
@@ -193,10 +195,12 @@ def sip_amount_box_stats(txn: DataFrame, age_groups: list[str]) -> DataFrame:
 
     SIP rows are counted once per (age group, amount); the standard groups
     and the overall distribution (every SIP, any age group) are stacked from
-    those counts and ranked in a single exact-quantile pass.
+    those counts and ranked in a single exact-quantile pass.  The counts
+    are written once, since every branch of the ranking reads them.
     """
-    counted = (txn.filter(F.col("transaction_type") == "SIP")
-               .groupBy("age_group", "amount_inr").agg(F.count(F.lit(1)).alias("_c")))
+    counted = materialize(txn.filter(F.col("transaction_type") == "SIP")
+                          .groupBy("age_group", "amount_inr")
+                          .agg(F.count(F.lit(1)).alias("_c")))
     standard = counted.filter(F.col("age_group").isin(age_groups))
     overall = counted.groupBy("amount_inr").agg(F.sum("_c").alias("_c"))
     stacked = (standard.select(F.lit(False).alias("_all"), "age_group", "amount_inr", "_c")

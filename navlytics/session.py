@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning,
 # skew-join splitting, UTC so dates never shift, and no web UI.
@@ -77,3 +78,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD/Dataset checkpoints at the shared folder when not yet set."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/navlytics/_rdd")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    For an intermediate result that several branches of one job read: as a
+    plan each branch would recompute it from the source tables (exchange
+    reuse only catches identical subtrees).  A reliable checkpoint survives
+    the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    # The checkpoint writes its input in a second pass after the first
+    # computation; held meanwhile, the input is computed only once.
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = held.checkpoint(eager=True)
+    held.unpersist()
+    return written
