@@ -108,7 +108,8 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
     document; rows without one come after all others, also as one.  Columns other than
     ``doc_id`` and ``text`` are ignored.
     """
-    texts = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit(_LAST_ID)).alias("_id"))
+    # Both uses below take the same columns, so Spark shuffles the texts only once.
+    texts = documents.select(F.coalesce("doc_id", F.lit(_LAST_ID)).alias("_id"), "text")
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,14 +130,14 @@ def drop_repeated_passages(documents: DataFrame, window: int = 13) -> DataFrame:
                 yield _without_passages(piece, window)
 
     # Names held by one document alone, and the first holder of every window under the rest.
-    alone = (texts.select("_id", "text").mapInArrow(names, "_id bigint, name bigint")
+    alone = (texts.mapInArrow(names, "_id bigint, name bigint")
              .groupBy("name").agg(F.min("_id").alias("_id"), F.count("*").alias("n")).where(F.col("n") == 1)
              .groupBy("_id").agg(F.collect_list("name").alias("_alone")))
     narrowed = texts.join(alone, "_id", "left")
-    first = (narrowed.select("_id", "text", "_alone").mapInArrow(prints, "_id bigint, print bigint")
+    first = (narrowed.mapInArrow(prints, "_id bigint, print bigint")
              .groupBy("print").agg(F.min("_id").alias("_id"))
              .groupBy("_id").agg(F.collect_list("print").alias("_first")))
-    return narrowed.join(first, "_id", "left").select("doc_id", "text", "_alone", "_first").mapInArrow(
+    return narrowed.join(first, "_id", "left").withColumn("doc_id", F.nullif("_id", F.lit(_LAST_ID))).mapInArrow(
         clean, "doc_id bigint, text string, n_words bigint, n_removed bigint")
 
 
