@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 from navlytics.llm.text_arrays import Fingerprints, flat_bytes, listed, mix, pieces, sequences, words
 
-ROUNDS = 2
+# Rounds of merging pairs.  A 13-word window keeps five names or more after one.
+ROUNDS = 1
+# Neighbouring names that a window is looked up under, if its interior has as many.
+NAMES = 3
 
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 _LAST_ID = (1 << 63) - 1
@@ -61,13 +64,14 @@ def interior_names(hashes: np.ndarray, text: np.ndarray, window: int) -> np.ndar
         first, last = place[np.minimum(first, top)], place[np.maximum(last, 0)]
         first[gone], last[gone] = 1, 0
         names, text = renamed, text[at]
-    pairs = mix(names[:-1] * _PAIR + names[1:]) if len(names) > 1 else np.zeros(1, np.uint64)
     best = sequences(hashes, window)  # windows without two inner names stand for themselves
-    some = np.flatnonzero(first < last)
-    best[some] = pairs[first[some]]
-    for k in range(1, window):
-        some = some[first[some] + k < last[some]]
-        best[some] = np.minimum(best[some], pairs[first[some] + k])
+    for length in range(2, NAMES + 1):  # the more names, the fewer texts share them by chance
+        joined = sequences(names, length)
+        some = np.flatnonzero(last - first + 1 >= length)
+        best[some] = joined[first[some]]
+        for k in range(1, window):
+            some = some[first[some] + k + length - 1 <= last[some]]
+            best[some] = np.minimum(best[some], joined[first[some] + k])
     return best
 
 
