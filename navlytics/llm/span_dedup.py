@@ -82,7 +82,7 @@ def repeated_suffixes(text: np.ndarray, starts: np.ndarray, length: int) -> np.n
     while depth < length and len(open_):
         step = min(depth, length - depth)  # the last round overlaps the one before
         open_ = open_[open_ + step < n + length]
-        order = open_[np.lexsort((rank[open_ + step], rank[open_]))]
+        order = open_[np.argsort((rank[open_] << 32) | rank[open_ + step])]
         old, then = rank[order], rank[order + step]
         group = np.append(True, old[1:] != old[:-1])
         new = group | np.append(True, then[1:] != then[:-1])
