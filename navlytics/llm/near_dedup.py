@@ -8,7 +8,8 @@ a pair is dropped once the posterior probability that it is similar enough falls
 
 Buckets may be huge, so pairs are not listed.  First each class meets only the smallest of
 its bucket; the links found join most classes to groups.  Then only classes of different
-groups are compared, block by block within their bucket, so no link between groups is lost.
+groups are compared, block by block within their bucket, and each block reports just enough
+links to join what belongs together.
 """
 
 from __future__ import annotations
@@ -132,14 +133,8 @@ def _pruned(pairs: DataFrame, profiles: DataFrame, least: list[int]) -> DataFram
         prune, "a bigint, b bigint")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, length: int, similarity: float) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough (intersection to union)."""
-    pairs = materialize(pairs.distinct())
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    percent = round(similarity * 100)
-
+def _shingle_table(documents: DataFrame, ids: DataFrame, length: int) -> DataFrame:
+    """``doc_id, shingles`` (sorted hashes as bytes) of the documents named in ``ids``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
@@ -147,6 +142,16 @@ def _verified(pairs: DataFrame, documents: DataFrame, length: int, similarity: f
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"])
 
+    ids = ids.distinct()
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return documents.select("doc_id", "text").join(ids, "doc_id").mapInArrow(collect, "doc_id bigint, shingles binary")
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough (intersection to union)."""
+    pairs = materialize(pairs)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -157,15 +162,63 @@ def _verified(pairs: DataFrame, documents: DataFrame, length: int, similarity: f
                     kept.append(k)
             yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
-    sets = materialize(documents.select("doc_id", "text").join(ids, "doc_id")
-                       .mapInArrow(collect, "doc_id bigint, shingles binary"))
+    sets = materialize(_shingle_table(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), length))
     of_a, of_b = (sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"of_{end}")) for end in "ab")
     return materialize(pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "of_a", "of_b")
                        .mapInArrow(compare, "a bigint, b bigint"))
 
 
-def _between_groups(buckets: DataFrame, groups: DataFrame, profiles: DataFrame, least: list[int]) -> DataFrame:
-    """Pairs from one bucket but different groups that their signatures do not rule out."""
+_MEMBER = "key bigint, x int, y int, doc_id bigint, group bigint"
+
+
+def _may_link(least: list[int]):
+    """The members of a bucket that some member of another group may be similar to."""
+    def compare(bucket: pa.Table) -> pa.Table:
+        marks, group = _signature_matrix(bucket["signature"]), bucket["group"].to_numpy()
+        _, number, sizes = np.unique(group, return_inverse=True, return_counts=True)
+        order = np.argsort(sizes[number], kind="stable")  # the largest group meets nobody anew
+        involved = np.zeros(len(group), bool)
+        for at, one in enumerate(order):
+            later = order[at + 1:]
+            later = later[group[later] != group[one]]
+            near = later[still_similar(np.broadcast_to(marks[one], (len(later), HASHES)), marks[later], least)]
+            involved[near] = True
+            involved[one] |= len(near) > 0
+        return bucket.select(["key", "x", "y", "doc_id", "group"]).filter(pa.array(involved))
+
+    return compare
+
+
+def _spanning_links(percent: int):
+    """Links between the groups of a bucket by full sets, as few as join all that belong together."""
+    def link(bucket: pa.Table) -> pa.Table:
+        ids, group = bucket["doc_id"].to_numpy(), np.unique(bucket["group"].to_numpy(), return_inverse=True)[1]
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in bucket["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+        own = np.zeros(len(shingle), np.int32)
+        found = []
+        for one in range(len(ids)):
+            if (group == group[one]).all():
+                break
+            own[shingle[starts[one]:starts[one] + sizes[one]]] = 1
+            both = np.add.reduceat(own[shingle], starts)
+            own[:] = 0
+            similar = 100 * both >= percent * (sizes + sizes[one] - both)
+            for other in np.flatnonzero(similar & (group != group[one])):
+                if group[other] != group[one]:
+                    found.append((ids[one], ids[other]))
+                    group[group == group[other]] = group[one]
+        pairs = np.array(found, np.int64).reshape(-1, 2)
+        return pa.table({"a": pa.array(pairs.max(axis=1)), "b": pa.array(pairs.min(axis=1))})
+
+    return link
+
+
+def _links_between(groups: DataFrame, buckets: DataFrame, profiles: DataFrame, documents: DataFrame,
+                   length: int, percent: int, least: list[int]) -> DataFrame:
+    """Links that join different groups of one bucket."""
     member = (buckets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("group", F.coalesce("component", "doc_id")).select("key", "doc_id", "group"))
     mixed = materialize(member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
@@ -176,27 +229,11 @@ def _between_groups(buckets: DataFrame, groups: DataFrame, profiles: DataFrame,
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
               .join(profiles.select("doc_id", "signature"), "doc_id")
-              .select("key", "x", "y", "own", "doc_id", "group", "signature"))
-
-    def compare(bucket: pa.Table) -> pa.Table:
-        marks = _signature_matrix(bucket["signature"])
-        ids, group, own = (bucket[c].to_numpy() for c in ("doc_id", "group", "own"))
-        across = bucket["x"][0].as_py() != bucket["y"][0].as_py()
-        names, number, sizes = np.unique(group, return_inverse=True, return_counts=True)
-        order = np.lexsort((number, sizes[number]))  # small groups first: the largest meets nobody anew
-        found: list[np.ndarray] = []
-        for at, one in enumerate(order):
-            later = order[at + 1:]
-            later = later[group[later] != group[one]]
-            if across:
-                later = later[own[later] != own[one]]
-            if len(later):
-                near = later[still_similar(np.broadcast_to(marks[one], (len(later), HASHES)), marks[later], least)]
-                found.append(np.stack([np.full(len(near), ids[one]), ids[near]]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pa.array(pairs.max(axis=0), pa.int64()), "b": pa.array(pairs.min(axis=0), pa.int64())})
-
-    return placed.groupBy("key", "x", "y").applyInArrow(compare, "a bigint, b bigint")
+              .select("key", "x", "y", "doc_id", "group", "signature"))
+    near = materialize(placed.groupBy("key", "x", "y").applyInArrow(_may_link(least), _MEMBER))
+    sets = _shingle_table(documents, near.select("doc_id"), length)
+    return materialize(near.join(sets, "doc_id").groupBy("key", "x", "y")
+                       .applyInArrow(_spanning_links(percent), "a bigint, b bigint").distinct())
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -208,7 +245,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     one).  A text without words has an empty set and no links.  ``doc_id`` names a
     document; rows without one are never linked and kept.  Other columns are ignored.
     """
-    rows, least = band_rows(similarity), least_agreement(similarity)
+    rows, least, percent = band_rows(similarity), least_agreement(similarity), round(similarity * 100)
     profiles = materialize(_profiles(documents, shingle_words))
     classes = materialize(profiles.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
                           .groupBy("print", "n_shingles").agg(F.min("doc_id").alias("id")))
@@ -222,9 +259,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
 
     to_centre = (buckets.where(F.col("doc_id") != F.col("centre"))
                  .select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct())
-    links = _verified(_pruned(to_centre, profiles, least), documents, shingle_words, similarity)
+    links = _verified(_pruned(to_centre, profiles, least), documents, shingle_words, percent)
     groups = connected_components(links)
-    more = _verified(_between_groups(buckets, groups, profiles, least), documents, shingle_words, similarity)
+    more = _links_between(groups, buckets, profiles, documents, shingle_words, percent, least)
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
 
