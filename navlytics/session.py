@@ -70,7 +70,8 @@ def job_dir(spark: SparkSession, source_root: str, job: str) -> str:
     overwrite each other, and reruns over the same input replace their
     own previous output.
     """
-    key = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    path = source_root.rstrip("/") if ":/" in source_root else os.path.abspath(source_root)
+    key = hashlib.sha1(path.encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/navlytics/{key}/{job}"
 
 
