@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO calendar date, and a/b/yyyy or a-b-yyyy with the same separator twice.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-NUMERIC_DMY = r"^(\d{1,2})([/-])(\d{1,2})\2(\d{4})$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+NUMERIC_DMY = r"^(\d{1,2})([/-])(\d{1,2})\2(\d{4})\z"
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
@@ -39,7 +39,7 @@ def parse_mixed_date(col: str | Column, day_first: bool) -> Column:
 def parse_dmy_dash(col: str | Column) -> Column:
     """Parse ``dd-MM-yyyy`` strictly; other text gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    pat = r"^(\d{2})-(\d{2})-(\d{4})$"
+    pat = r"^(\d{2})-(\d{2})-(\d{4})\z"
     return F.when(c.rlike(pat), _ymd(F.regexp_extract(c, pat, 3),
                                      F.regexp_extract(c, pat, 2),
                                      F.regexp_extract(c, pat, 1)))

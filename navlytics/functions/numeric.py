@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?$"
+PLAIN_DECIMAL = r"^[+-]?\d+(\.\d*)?([eE][+-]?\d+)?\z"
 
 
 def parse_plain_decimal(col: str | Column) -> Column:

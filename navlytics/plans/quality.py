@@ -8,13 +8,14 @@ from navlytics.operators import quality
 from navlytics.plans.inputs import (CLEAN_NAV_CTE, CLEAN_PERFORMANCE_CTE, CLEAN_TRANSACTIONS_CTE,
                                     DIM_FUND_CTE, clean_nav, clean_perf, clean_txn_rows, dim_fund,
                                     raw)
+from navlytics.sources.raw import read_stored
 from navlytics.sources.schemas import RAW_TABLES
 
 DOMAIN_COLUMNS = ["fund_house", "category", "sub_category", "risk_category"]
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.profile_tables({t: raw(spark, root, t) for t in RAW_TABLES})
+    return quality.profile_tables({t: read_stored(spark, root, t) for t in RAW_TABLES})
 
 
 def distinct_domains(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from navlytics.sources.schemas import RAW_SCHEMAS
 
@@ -11,18 +13,26 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The table with the columns and types its files have."""
+    return spark.read.parquet(table_path(root, table))
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    The declared schema is applied at the scan, so Parquet column pruning and
-    filter pushdown still reach the files; a file whose columns do not match
-    the declaration fails on read instead of silently drifting.
+    A table that lacks a declared column is refused; Parquet would read the column as
+    nulls.  Columns beyond the declaration are left out, other types are cast.
     """
-    schema = RAW_SCHEMAS.get(table)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, table))
+    stored = read_stored(spark, root, table)
+    if table not in RAW_SCHEMAS:
+        return stored
+    declared = StructType.fromDDL(RAW_SCHEMAS[table])
+    missing = [f.name for f in declared if f.name not in stored.columns]
+    if missing:
+        raise ValueError(f"{table_path(root, table)} lacks the columns {', '.join(missing)}")
+    return stored.select(*(F.col(f.name) if stored.schema[f.name].dataType == f.dataType
+                           else F.col(f.name).cast(f.dataType).alias(f.name) for f in declared))
 
 
 class RawTables:

@@ -34,6 +34,7 @@ RAW_SCHEMAS: dict[str, str] = {
         "amfi_code BIGINT, stock_symbol STRING, stock_name STRING, sector STRING, "
         "weight_pct DOUBLE, market_value_cr DOUBLE, current_price_inr DOUBLE, "
         "portfolio_date DATE"),
+    "benchmark_map": _schema("benchmark_label STRING, index_name STRING"),
     "benchmark_indices": _schema(
         "index_name STRING, date DATE, close_value DOUBLE"),
     "aum_by_fund_house": _schema(
