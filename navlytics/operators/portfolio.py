@@ -125,9 +125,13 @@ def return_covariance(returns: DataFrame, baskets: DataFrame,
     moments = _pair_moments(complete_case_wide(returns, baskets, size), size, "basket")
     long = _pairs_long(moments, baskets, size, "basket", lambda i, j, c: F.col(c))
     enough = F.col("_n") >= 2
-    return long.select("basket", "fund_a", "fund_b",
-                       F.when(enough, F.col("v") * TRADING_DAYS).alias("cov"),
-                       F.when(enough, F.col("mean") * TRADING_DAYS).alias("mean_a"))
+    values = long.select("basket", "fund_a", "fund_b",
+                         F.when(enough, F.col("v") * TRADING_DAYS).alias("cov"),
+                         F.when(enough, F.col("mean") * TRADING_DAYS).alias("mean_a"))
+    # A basket whose members share no date has all its pairs, without values.
+    pairs = (baskets.select("basket", F.col("amfi_code").alias("fund_a"))
+             .join(baskets.select("basket", F.col("amfi_code").alias("fund_b")), "basket"))
+    return pairs.join(values, ["basket", "fund_a", "fund_b"], "left")
 
 
 def return_correlation(returns: DataFrame, selected: DataFrame) -> DataFrame:
@@ -207,9 +211,8 @@ def uniform_draw(seed: int, *keys: Column) -> Column:
 
 def frontier_candidates(cov: DataFrame, n: int = 2000, seed: int = 42,
                         size: int = BASKET_SIZE, rf: float = RF_PORTFOLIO) -> DataFrame:
-    """``n`` random long-only portfolios per basket, scored."""
-    mats = basket_matrices(cov).filter(
-        ~F.exists("cov", lambda c: c.isNull()))
+    """``n`` random long-only portfolios per basket, scored (null without covariances)."""
+    mats = basket_matrices(cov)
     ports = mats.select("basket", "means", "cov",
                         F.explode(F.sequence(F.lit(1), F.lit(n))).alias("portfolio"))
     draws = F.array(*[uniform_draw(seed, F.col("basket"), F.col("portfolio"), F.lit(i))
