@@ -117,7 +117,7 @@ def rolling_sharpe(returns: DataFrame, window: int = 90) -> DataFrame:
                                F.col("rolling_mean") / F.col("rolling_sd") * math.sqrt(TRADING_DAYS))))
 
 
-def rebase_to_100(series: DataFrame, key: str, value: str) -> DataFrame:
+def rebase_to_100(series: DataFrame, key: str | list[str], value: str) -> DataFrame:
     """value_100 = 100 * value / value at the series' first date."""
     w = Window.partitionBy(key).orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

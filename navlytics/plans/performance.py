@@ -4,24 +4,42 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlytics.operators import metrics, recommend, reports, scoring, series
 from navlytics.plans.inputs import CLEAN_NAV_CTE, DIM_FUND_CTE, clean_nav, dim_fund, levels
+from navlytics.session import job_dir, materialize
 
 log = logging.getLogger(__name__)
 
 
+def _report(df: DataFrame, root: str, job: str, order: list[Column], out: str | None) -> DataFrame:
+    """Write a report of one row per fund in ``order``, replacing the last one; return it as written."""
+    target = out or job_dir(df.sparkSession, root, job)
+    df.orderBy(*order).coalesce(1).write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def _scorecard_reports(profile: DataFrame, card: DataFrame, root: str, job: str, out: str | None) -> DataFrame:
+    """The scorecard by its last column, the total, and beside it the alpha and drawdown report of the same funds."""
+    target = out or job_dir(card.sparkSession, root, job)
+    _report(profile.select("amfi_code", "alpha", "beta", "max_drawdown", "worst_dd_date"), root, job,
+            [F.col("amfi_code")], f"{target}/alpha_beta")
+    return _report(card, root, job, [F.col(card.columns[-1]).desc_nulls_last(), F.col("amfi_code")],
+                   f"{target}/scorecard")
+
+
 def fund_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     """Every whole-history return and risk metric of the standard profile, per fund."""
     return metrics.fund_risk_profile(clean_nav(spark, root), levels(spark, root))
 
 
-def fund_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    """Standard scorecard, best composite score first."""
-    profile = metrics.fund_risk_profile(clean_nav(spark, root), levels(spark, root))
-    return scoring.fund_scorecard(profile, dim_fund(spark, root))
+def fund_scorecard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Standard scorecard, best composite score first; writes it and the alpha report."""
+    profile = materialize(metrics.fund_risk_profile(clean_nav(spark, root), levels(spark, root)))
+    return _scorecard_reports(profile, scoring.fund_scorecard(profile, dim_fund(spark, root)),
+                              root, "fund_scorecard", out)
 
 
 def nav_panel_fill(spark: SparkSession, root: str) -> DataFrame:
@@ -29,34 +47,42 @@ def nav_panel_fill(spark: SparkSession, root: str) -> DataFrame:
     return series.fill_panel(clean_nav(spark, root))
 
 
-def fund_scorecard_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Strict scorecard over the forward-filled panel."""
+def fund_scorecard_strict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Strict scorecard over the forward-filled panel; writes it and the alpha report."""
     funds = dim_fund(spark, root)
     panel = series.fill_panel(clean_nav(spark, root)).join(
         funds.select("amfi_code"), "amfi_code", "left_semi")
-    profile = metrics.strict_risk_profile(panel, levels(spark, root))
-    return scoring.fund_scorecard_strict(profile, funds)
+    profile = materialize(metrics.strict_risk_profile(panel, levels(spark, root)))
+    return _scorecard_reports(profile, scoring.fund_scorecard_strict(profile, funds),
+                              root, "fund_scorecard_strict", out)
 
 
-def alpha_beta_report(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.alpha_beta_report(clean_nav(spark, root), levels(spark, root))
+def alpha_beta_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Alpha, beta and worst drawdown per fund, written as a report."""
+    return _report(metrics.alpha_beta_report(clean_nav(spark, root), levels(spark, root)),
+                   root, "alpha_beta_report", [F.col("amfi_code")], out)
 
 
-def performance_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.performance_summary(clean_nav(spark, root), levels(spark, root),
-                                       dim_fund(spark, root))
+def performance_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Growth, risk, beta and VaR per fund, written as a report."""
+    summary = metrics.performance_summary(clean_nav(spark, root), levels(spark, root), dim_fund(spark, root))
+    return _report(summary, root, "performance_summary", [F.col(summary.columns[0])], out)
 
 
-def var_cvar_report(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.var_cvar_report(clean_nav(spark, root), dim_fund(spark, root))
+def var_cvar_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Value at risk and conditional value at risk per fund, worst first, written as a report."""
+    return _report(metrics.var_cvar_report(clean_nav(spark, root), dim_fund(spark, root)), root,
+                   "var_cvar_report", [F.col("var_95").asc_nulls_last(), F.col("fund_id")], out)
 
 
 def historical_var_approx(spark: SparkSession, root: str) -> DataFrame:
     return metrics.historical_var_approx(clean_nav(spark, root))
 
 
-def sharpe_recommender_table(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.sharpe_zero_rate(clean_nav(spark, root), dim_fund(spark, root))
+def sharpe_recommender_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Zero-rate Sharpe ratio per fund, written as the input of risk-based recommendations."""
+    return _report(metrics.sharpe_zero_rate(clean_nav(spark, root), dim_fund(spark, root)), root,
+                   "sharpe_recommender_table", [F.col("amfi_code")], out)
 
 
 def tracking_error(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +150,7 @@ def top_funds_vs_benchmarks(spark: SparkSession, root: str, k: int = 5,
                    F.lit(None).cast("bigint").alias("amfi_code"), "date",
                    F.col("close_value").alias("value")))
     both = funds.unionByName(idx)
-    rebased = series.rebase_to_100(both, "series_name", "value")
+    rebased = series.rebase_to_100(both, ["series_name", "amfi_code"], "value")
     if log.isEnabledFor(logging.INFO):
         te = metrics.tracking_error(nav.join(top.select("amfi_code"), "amfi_code", "left_semi"),
                                     lv, years)
