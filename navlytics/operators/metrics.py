@@ -44,16 +44,18 @@ def _worst_drawdown() -> Column:
 
 
 def fund_risk_profile(nav: DataFrame, levels: DataFrame, rf: float = RF_STANDARD,
-                      prefer: list[str] = BENCHMARK_PREFERENCE) -> DataFrame:
+                      prefer: list[str] = BENCHMARK_PREFERENCE, last: Column | None = None) -> DataFrame:
     """Whole-history growth, return, risk and regression metrics per fund.
 
+    ``last`` is the last NAV date of all funds, where the caller has a cheaper way to it.
+
     One window pass (return, running peak), one broadcast join to the
     benchmark's returns and one aggregate.  Trailing growth rates start N
     calendar years before the global last NAV date.
     """
     bench = benchmark_returns(levels, prefer)
     rows = (with_benchmark(returns_and_drawdown(nav), bench)
-            .withColumn("global_last", global_last_date(nav)))
+            .withColumn("global_last", global_last_date(nav) if last is None else last))
     aggs = [
         F.count(F.lit(1)).alias("_rows"),
         F.min_by("nav", "date").alias("_first"),
@@ -236,13 +238,14 @@ def performance_summary(nav: DataFrame, levels: DataFrame, funds: DataFrame,
 
 
 def tracking_error(nav: DataFrame, levels: DataFrame, years: int = 3,
-                   names: list[str] = BENCHMARK_PREFERENCE) -> DataFrame:
+                   names: list[str] = BENCHMARK_PREFERENCE,
+                   last: Column | None = None) -> DataFrame:
     """sqrt(252) * sd(r - b) per fund and index over the trailing range.
 
     Fund returns come from the whole history and are then cut to the range;
     index closes are cut first and differenced after.
     """
-    last = global_last_date(nav)
+    last = global_last_date(nav) if last is None else last
     start = F.add_months(last, -12 * years)
     rets = fund_returns(nav).filter(F.col("date").between(start, last))
     idx = index_levels(levels, names).filter(F.col("date").between(start, last))

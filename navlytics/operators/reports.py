@@ -81,11 +81,12 @@ def sip_yoy_growth(txn: DataFrame, first_day: Column, last_day: Column) -> DataF
 def investor_slices(txn: DataFrame) -> DataFrame:
     """Amount and count for all 8 combinations of the three slicers (a cube).
 
-    ``grouping`` tells a slicer rolled up to "all" apart from a real null.
+    ``grouping`` tells a slicer rolled up to "all" apart from a real null.  The log is
+    summed per finest slice first, so only that small table is repeated per combination.
     """
     dims = ["state", "age_group", "city_tier"]
-    cube = txn.cube(*dims).agg(F.sum("amount_inr").alias("amount"),
-                               F.count(F.lit(1)).alias("n"),
+    slices = txn.groupBy(*dims).agg(F.sum("amount_inr").alias("amount"), F.count(F.lit(1)).alias("n"))
+    cube = slices.cube(*dims).agg(F.sum("amount").alias("amount"), F.sum("n").alias("n"),
                                *[F.grouping(d).alias(f"_g_{d}") for d in dims])
     return cube.select(*dims, *[(F.col(f"_g_{d}") == 1).alias(f"all_{d}") for d in dims],
                        "amount", "n")

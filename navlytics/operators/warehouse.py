@@ -39,17 +39,12 @@ def load_star_schema(spark: SparkSession, tables: dict[str, DataFrame],
                      checked: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Write every table (replacing earlier versions) and reconcile counts.
 
-    ``checked`` holds, per table, the rows whose keys are checked (for the
-    fund dimension, the master rows before copies are collapsed).  The key
-    report is written beside the tables.  Returns (table_name, expected,
+    Keys are checked on the tables as written; ``checked`` names other rows to check
+    for some of them (for the fund dimension, the master rows before copies are
+    collapsed).  The key report is written beside the tables.  Returns (table_name, expected,
     loaded, ok) for the reconciled fact tables; a mismatch is reported, not
     fatal.
     """
-    violations = key_violation_report(checked)
-    violations.write.mode("overwrite").parquet(f"{out_root}/key_violations")
-    n_bad = spark.read.parquet(f"{out_root}/key_violations").count()
-    if n_bad:
-        log.warning("primary key violations: %d keys (see key_violations)", n_bad)
     # Rows are counted while they are written, so no table is computed twice.
     observed = {}
     for name, df in tables.items():
@@ -57,6 +52,11 @@ def load_star_schema(spark: SparkSession, tables: dict[str, DataFrame],
             observed[name] = Observation(f"{name}_rows")
             df = df.observe(observed[name], F.count(F.lit(1)).alias("rows"))
         df.write.mode("overwrite").parquet(f"{out_root}/{name}")
+    written = {name: spark.read.parquet(f"{out_root}/{name}") for name in tables}
+    key_violation_report(written | checked).write.mode("overwrite").parquet(f"{out_root}/key_violations")
+    n_bad = spark.read.parquet(f"{out_root}/key_violations").count()
+    if n_bad:
+        log.warning("primary key violations: %d keys (see key_violations)", n_bad)
     expected = {name: obs.get["rows"] for name, obs in observed.items()}
     rows = []
     for name in RECONCILED:

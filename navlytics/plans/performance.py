@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlytics.operators import metrics, recommend, reports, scoring, series
-from navlytics.plans.inputs import CLEAN_NAV_CTE, DIM_FUND_CTE, clean_nav, dim_fund, levels
+from navlytics.plans.inputs import CLEAN_NAV_CTE, DIM_FUND_CTE, clean_nav, dim_fund, levels, nav_calendar
 from navlytics.session import job_dir, materialize
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,12 @@ def _scorecard_reports(profile: DataFrame, card: DataFrame, root: str, job: str,
 
 def fund_risk_profile(spark: SparkSession, root: str) -> DataFrame:
     """Every whole-history return and risk metric of the standard profile, per fund."""
-    return metrics.fund_risk_profile(clean_nav(spark, root), levels(spark, root))
+    return metrics.fund_risk_profile(clean_nav(spark, root), levels(spark, root), last=nav_calendar(spark, root)[1])
 
 
 def fund_scorecard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Standard scorecard, best composite score first; writes it and the alpha report."""
-    profile = materialize(metrics.fund_risk_profile(clean_nav(spark, root), levels(spark, root)))
+    profile = materialize(fund_risk_profile(spark, root))
     return _scorecard_reports(profile, scoring.fund_scorecard(profile, dim_fund(spark, root)),
                               root, "fund_scorecard", out)
 
@@ -86,7 +86,7 @@ def sharpe_recommender_table(spark: SparkSession, root: str, out: str | None = N
 
 
 def tracking_error(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.tracking_error(clean_nav(spark, root), levels(spark, root))
+    return metrics.tracking_error(clean_nav(spark, root), levels(spark, root), last=nav_calendar(spark, root)[1])
 
 
 def recommend_by_risk(spark: SparkSession, root: str, appetite: str | None = None) -> DataFrame:
@@ -130,18 +130,18 @@ def fund_vs_benchmark(spark: SparkSession, root: str, code: int = 100001,
 
 def top_funds_vs_benchmarks(spark: SparkSession, root: str, k: int = 5,
                             years: int = 3) -> DataFrame:
-    """Trailing series of the best-scored funds and both indices, rebased to 100.
+    """Trailing series of the best-scored funds and both indices, rebased to 100."""
+    return leaders_and_indices(clean_nav(spark, root), levels(spark, root), dim_fund(spark, root), k, years)
 
-    Each series' tracking error is logged.
-    """
-    nav = clean_nav(spark, root)
-    lv = levels(spark, root)
-    card = scoring.fund_scorecard(metrics.fund_risk_profile(nav, lv), dim_fund(spark, root))
+
+def leaders_and_indices(nav: DataFrame, lv: DataFrame, funds: DataFrame, k: int = 5, years: int = 3) -> DataFrame:
+    """The series over cleaned prices; each fund's tracking error is logged."""
+    card = scoring.fund_scorecard(metrics.fund_risk_profile(nav, lv), funds)
     top = reports.top_k(card, [F.col("composite_score").desc_nulls_last(),
                                F.col("amfi_code").asc()], k).select("amfi_code", "scheme_name")
     last = metrics.global_last_date(nav)
     start = F.add_months(last, -12 * years)
-    funds = (nav.filter(F.col("date").between(start, last)).join(top, "amfi_code")
+    leaders = (nav.filter(F.col("date").between(start, last)).join(top, "amfi_code")
              .select(F.col("scheme_name").alias("series_name"), "amfi_code", "date",
                      F.col("nav").alias("value")))
     idx = (series.index_levels(lv, series.BENCHMARK_PREFERENCE)
@@ -149,7 +149,7 @@ def top_funds_vs_benchmarks(spark: SparkSession, root: str, k: int = 5,
            .select(F.col("index_name").alias("series_name"),
                    F.lit(None).cast("bigint").alias("amfi_code"), "date",
                    F.col("close_value").alias("value")))
-    both = funds.unionByName(idx)
+    both = leaders.unionByName(idx)
     rebased = series.rebase_to_100(both, ["series_name", "amfi_code"], "value")
     if log.isEnabledFor(logging.INFO):
         te = metrics.tracking_error(nav.join(top.select("amfi_code"), "amfi_code", "left_semi"),

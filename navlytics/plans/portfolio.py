@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlytics.operators import cleaning, distributions, metrics, portfolio
-from navlytics.operators.cleaning import first_valid_nav
+from navlytics.operators.cleaning import first_valid_nav, valid_nav_rows
 from navlytics.plans.inputs import (CLEAN_NAV_CTE, CLEAN_PERFORMANCE_CTE, DIM_FUND_CTE, clean_nav,
                                     clean_perf, dim_fund, raw)
 
@@ -33,7 +33,7 @@ def return_density(spark: SparkSession, root: str) -> DataFrame:
 
 def _nav_codes(spark: SparkSession, root: str) -> DataFrame:
     """Codes present in cleaned NAV (every fund with one valid price)."""
-    return first_valid_nav(raw(spark, root, "nav_history")).select("amfi_code").distinct()
+    return valid_nav_rows(raw(spark, root, "nav_history")).select("amfi_code").distinct()
 
 
 def return_correlation(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

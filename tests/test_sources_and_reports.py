@@ -144,3 +144,18 @@ def test_top_funds_start_at_100(spark, sf001):
     series = performance.top_funds_vs_benchmarks(spark, sf001).toPandas()
     first = series.sort_values("date").groupby(["series_name", "amfi_code"], dropna=False)["value_100"].first()
     assert 3 <= len(first) <= 7 and (first == 100).all()
+
+
+def test_full_refresh_runs_all_stages_twice_alike(spark, scratch, monkeypatch):
+    from navlytics.operators import cleaning as operators
+    from navlytics.plans import refresh
+
+    cleaned = []
+    original = operators.clean_nav_history
+    monkeypatch.setattr(operators, "clean_nav_history", lambda nav: cleaned.append(1) or original(nav))
+    first = refresh.full_refresh(spark, data_dir("sf0.001"), scratch).orderBy("stage").toPandas()
+    assert list(first.status) == ["ok"] * 8 and (first.rows > 0).all()
+    assert len(cleaned) == 1
+    score = spark.read.parquet(f"{scratch}/reports/fund_scorecard").toPandas()
+    assert refresh.full_refresh(spark, data_dir("sf0.001"), scratch).orderBy("stage").toPandas().equals(first)
+    assert spark.read.parquet(f"{scratch}/reports/fund_scorecard").toPandas().equals(score)
