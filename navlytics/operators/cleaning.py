@@ -76,6 +76,23 @@ def clean_nav_history(raw_nav: DataFrame) -> DataFrame:
     return fill_calendar_gaps(first_valid_nav(raw_nav))
 
 
+def merge_feed_prices(file_nav: DataFrame, feed_nav: DataFrame) -> DataFrame:
+    """One gap-free daily series per fund from file prices and fetched prices.
+
+    Both hold one ``nav`` per (amfi_code, date).  A file price always stands; fetched prices
+    above 0 fill days and funds that the file lacks.  ``source`` tells where a day's price is
+    from: ``file``, ``feed``, or ``carried`` from an earlier day.
+    """
+    fetched = feed_nav.filter(positive("nav")).select("amfi_code", "date", F.col("nav").alias("_fetched"))
+    from_file = F.col("nav").isNotNull()
+    price = F.struct(F.coalesce("nav", "_fetched").alias("nav"), F.col("date").alias("priced"),
+                     F.when(from_file, "file").otherwise("feed").alias("source"))
+    both = file_nav.join(fetched, ["amfi_code", "date"], "full")
+    return fill_calendar_gaps(both.select("amfi_code", "date", price.alias("nav"))).select(
+        "amfi_code", "date", "nav.nav",
+        F.when(F.col("date") == F.col("nav.priced"), F.col("nav.source")).otherwise("carried").alias("source"))
+
+
 # ------------------------------------------------------------------ transactions
 
 def with_parsed_txn_date(raw_txn: DataFrame) -> DataFrame:

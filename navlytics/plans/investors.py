@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navlytics.operators import distributions, investors, recommend, reports
+from navlytics.operators import distributions, forecast, investors, positions, recommend, reports
 from navlytics.plans.inputs import (CLEAN_NAV_CTE, CLEAN_TRANSACTIONS_CTE, DIM_FUND_CTE,
-                                    clean_txn_rows, dim_fund, nav_calendar)
+                                    clean_nav, clean_txn_rows, dim_fund, nav_calendar)
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,22 @@ def sip_demographic_share(spark: SparkSession, root: str) -> DataFrame:
     return distributions.share_by_dimensions(sips, ["age_group", "gender"])
 
 
+def investor_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Units and present value of every investor's position in every fund."""
+    return positions.investor_holdings(clean_txn_rows(spark, root), clean_nav(spark, root))
+
+
+def investor_returns(spark: SparkSession, root: str) -> DataFrame:
+    """The annual return each investor earned, given when they bought and redeemed."""
+    return positions.investor_returns(clean_txn_rows(spark, root), clean_nav(spark, root),
+                                      nav_calendar(spark, root)[1])
+
+
+def sip_lapse_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Which active SIP investors will stop paying, with a test on the last ninety days."""
+    return forecast.sip_lapse_forecast(clean_txn_rows(spark, root))
+
+
 # DuckDB SQL stating what the investor jobs return, over the raw tables; the
 # tests run it beside the Spark jobs and compare the results.
 
@@ -195,3 +211,19 @@ SELECT q.age_group, q1, median, q3,
          AS outliers,
        (SELECT quantile_cont(amount_inr, 0.95) FROM s) AS p95_all
 FROM q JOIN s USING (age_group) GROUP BY q.age_group, q1, median, q3"""
+
+INVESTOR_HOLDINGS_SQL = f"""WITH {CLEAN_NAV_CTE}, {CLEAN_TRANSACTIONS_CTE},
+last_prices AS (SELECT amfi_code, arg_max(nav, date) AS last_nav FROM clean_nav GROUP BY 1),
+trades AS (
+  SELECT t.investor_id, t.amfi_code, t.amount_inr AS amount, t.transaction_type = 'REDEMPTION' AS sold, n.nav
+  FROM clean_txn t LEFT JOIN clean_nav n ON n.amfi_code = t.amfi_code AND n.date = t.transaction_date
+  WHERE t.transaction_type <> 'OTHER' AND t.amfi_code IS NOT NULL
+),
+held AS (
+  SELECT investor_id, amfi_code, coalesce(sum(CASE WHEN sold THEN -amount ELSE amount END / nav), 0) AS units,
+         coalesce(sum(amount) FILTER (WHERE NOT sold AND nav IS NOT NULL), 0) AS invested,
+         coalesce(sum(amount) FILTER (WHERE sold AND nav IS NOT NULL), 0) AS redeemed,
+         count(*) FILTER (WHERE nav IS NULL) AS unpriced_rows
+  FROM trades GROUP BY 1, 2
+)
+SELECT h.*, last_nav, units * last_nav AS current_value FROM held h LEFT JOIN last_prices USING (amfi_code)"""

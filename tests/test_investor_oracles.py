@@ -14,6 +14,7 @@ CASES = {
     "sip_yoy_growth": (inv.sip_yoy_growth, inv.SIP_YOY_GROWTH_SQL),
     "sip_demographic_share": (inv.sip_demographic_share, inv.SIP_DEMOGRAPHIC_SHARE_SQL),
     "investor_profile": (inv.investor_profile, inv.INVESTOR_PROFILE_SQL),
+    "investor_holdings": (inv.investor_holdings, inv.INVESTOR_HOLDINGS_SQL),
     "recommend_by_history": (inv.recommend_by_history, inv.RECOMMEND_BY_HISTORY_SQL),
     "sip_amount_box_stats": (inv.sip_amount_box_stats, inv.SIP_AMOUNT_BOX_STATS_SQL),
 }
