@@ -205,6 +205,35 @@ def test_feed_stream_keeps_latest_fetch(spark):
     assert result.exceptAll(batch.select(*result.columns)).count() == 0
 
 
+def test_keyed_table_survives_a_stop_before_its_update(spark, monkeypatch):
+    from navlytics.sources import feed
+    from navlytics.sources.raw import read_table
+    from navlytics.streaming import jobs
+    folder, landing, out = data_dir("sf0.001"), scratch(), scratch()
+    parts = _split_into_files(folder, "nav_feed", 6)
+    batch = feed.latest_nav_per_day(feed.flatten_payloads(read_table(spark, folder, "nav_feed")))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    for number, part in enumerate(parts):
+        shutil.copy(part, landing)
+        with monkeypatch.context() as patched:
+            if number % 2:
+                patched.setattr(jobs, "_upsert", stop)
+                with pytest.raises(RuntimeError, match="stopped"):
+                    jobs.nav_feed_upsert_stream(spark, landing, out)
+            else:
+                jobs.nav_feed_upsert_stream(spark, landing, out)
+    found = jobs.nav_feed_upsert_stream(spark, landing, out)
+    tables = sorted(os.listdir(f"{out}/table"), key=int)
+    stored = spark.read.parquet(f"{out}/table/{tables[-1]}")
+    assert stored.count() == stored.select("scheme_code", "date").distinct().count() == batch.count()
+    assert found.exceptAll(batch.select(*found.columns)).count() == 0
+    jobs.nav_feed_upsert_stream(spark, landing, out)
+    assert sorted(os.listdir(f"{out}/table"), key=int) == tables  # nothing new, nothing written
+
+
 def test_registered_streams_rerun_cleanly(spark):
     folder = data_dir("sf0.001")
     first = streams.sip_inflow_stream(spark, folder).count()
