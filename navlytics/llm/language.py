@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 # N-grams are hashed to this many features.
 FEATURES = 1 << 15
 ORDERS = (2, 3)
+# Texts ranked for each one learned from; so many that too few by chance is out of the question.
+CANDIDATES = 4
 # Texts turned into one presence matrix.
 ROWS = 256
 
@@ -81,11 +83,17 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, landmarks: int
     """Fit a model on ``labelled`` (``doc_id, text, lang``); None if no row has text and label.
 
     Learns from at most ``per_language`` texts of each language, those with the smallest
-    hashes of their ``doc_id``; only their presence bits come to the driver.
+    hashes of their ``doc_id``; only their presence bits come to the driver.  A language of
+    many texts is cut by hash to about ``CANDIDATES`` times as many before they are ranked.
     """
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (known.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
+    place = F.xxhash64("doc_id")
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    # The model has a column per language, so the table of their sizes is small.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("_texts"))
+    near = place / F.lit(2.0 ** 64) + 0.5 <= CANDIDATES * per_language / F.col("_texts")
+    sample = (known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(near)
+              .withColumn("_rank", F.row_number().over(order))
               .where(F.col("_rank") <= per_language).select("doc_id", "lang"))
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

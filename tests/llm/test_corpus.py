@@ -78,6 +78,16 @@ def test_languages_are_told_apart(spark, sf0001):
     assert identify_languages(odd, learn_languages(documents.limit(0))).count() == 3
 
 
+def test_sample_of_a_large_language_is_the_same_as_by_ranking_all(spark, monkeypatch):
+    texts = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"),
+                                       F.when(F.col("id") % 100 == 0, "rare").otherwise("common").alias("lang"))
+    cut = learn_languages(texts, per_language=50, landmarks=20)
+    monkeypatch.setattr("navlytics.llm.language.CANDIDATES", 1_000_000)
+    whole = learn_languages(texts, per_language=50, landmarks=20)
+    assert cut.languages == whole.languages == ["common", "rare"]
+    assert np.array_equal(cut.weights, whole.weights)
+
+
 def test_neighbours_against_all_distances(spark):
     rng = np.random.default_rng(4)
     points = (rng.standard_normal((1500, 24)) + rng.integers(0, 4, (1500, 1)) * 2).astype(np.float32)
