@@ -218,15 +218,27 @@ def _spanning_links(percent: int):
 
 def _links_between(groups: DataFrame, buckets: DataFrame, profiles: DataFrame, documents: DataFrame,
                    length: int, percent: int, least: list[int]) -> DataFrame:
-    """Links that join different groups of one bucket."""
+    """Links that join different groups of one bucket.
+
+    A large bucket is cut into blocks, its largest group into blocks of its own.  These meet
+    the others but not each other, so a bucket with many near copies of one text and a few
+    strangers costs no more than the strangers do.
+    """
     member = (buckets.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("group", F.coalesce("component", "doc_id")).select("key", "doc_id", "group"))
-    mixed = materialize(member.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                                  F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-                        .where(F.col("low") < F.col("high")).select("key", "blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    placed = (member.join(mixed, "key").withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    small = F.col("n") <= BLOCK
+    mixed = materialize(
+        member.groupBy("key", "group").count()
+        .groupBy("key").agg(F.sum("count").alias("n"), F.max("count").alias("most"), F.max_by("group", "count").alias("main"))
+        .where(F.col("most") < F.col("n"))
+        .select("key", F.when(~small, F.col("main")).alias("main"),
+                F.when(small, 1).otherwise(F.ceil((F.col("n") - F.col("most")) / BLOCK)).cast("int").alias("others"),
+                F.when(small, 0).otherwise(F.ceil(F.col("most") / BLOCK)).cast("int").alias("mains")))
+    place, in_main = F.xxhash64("doc_id"), F.col("group").eqNullSafe(F.col("main"))
+    own = F.when(in_main, F.col("others") + F.pmod(place, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(place, "others"))
+    met = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    placed = (member.join(mixed, "key").withColumn("own", own.cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
               .withColumn("x", F.least("own", "other")).withColumn("y", F.greatest("own", "other"))
               .join(profiles.select("doc_id", "signature"), "doc_id")
               .select("key", "x", "y", "doc_id", "group", "signature"))

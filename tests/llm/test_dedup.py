@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from navlytics.llm import near_dedup
 from navlytics.llm.components import connected_components
 from navlytics.llm.decontamination import contamination
 from navlytics.llm.line_dedup import drop_repeated_lines
@@ -28,6 +29,24 @@ def test_near_duplicates(documents, rows, no_documents):
     assert near_duplicates(no_documents).isEmpty()
 
 
+def test_links_between_groups_of_a_large_bucket(spark, monkeypatch):
+    """Made-up texts in one bucket: two chains of small changes, and near copies mostly grouped already."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    words = [f"w{k}" for k in range(400)]
+    chains = [(100 * c + k, " ".join(words[150 * c + 4 * k:150 * c + 4 * k + 100])) for c in range(2) for k in range(12)]
+    copies = [(1000 + k, " ".join(words[300:370] + [f"end{k}"])) for k in range(40)]
+    rows = chains + copies
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    grouped = spark.range(1000, 1030).select("id", F.lit(1000).cast("bigint").alias("component"))
+    profiles = near_dedup._profiles(documents, 3)
+    links = near_dedup._links_between(grouped, profiles.select(F.lit(1).cast("bigint").alias("key"), "doc_id"), profiles, documents,
+                                      3, 85, near_dedup.least_agreement(0.85))
+    known = grouped.where("id > component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    assert links.where("a between 1000 and 1029 and b between 1000 and 1029").isEmpty()
+    assert by_id(connected_components(links.unionAll(known))) == {
+        i: (own[1],) for i, own in plain.similar(rows).items()}
+
+
 def test_component_of_a_long_chain(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert set(by_id(connected_components(links)).values()) == {(0,)}
