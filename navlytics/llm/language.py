@@ -62,7 +62,8 @@ def presence(column: pa.Array) -> np.ndarray:
 
 def _normed(held: np.ndarray) -> np.ndarray:
     rows = held.astype(np.float32)
-    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+    rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))  # in place: the matrix may be large
+    return rows
 
 
 def fit_kernel_ridge(held: np.ndarray, labels: list[str], landmarks: int, ridge: float = 1e-3,
