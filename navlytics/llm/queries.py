@@ -24,7 +24,7 @@ from navlytics.llm.url_rules import Rule, judge_urls
 URL_RULES = [
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
-    Rule("allow", "example.org", "/en/1"),
+    Rule("block", "example.org", "/en/1"),
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 ]

@@ -116,7 +116,7 @@ def test_url_rules(spark):
     cases = {
         "http://a.org/": ("a.org", "/", "org/", "allow"), "http://a.org": ("a.org", "", None, "block"),
         "HTTPS://WWW.Example.ORG/es/1?x=/#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
-        "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "allow"),
+        "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", "block"),
         "http://notexample.org/es/1": ("notexample.org", "/es/1", "org/", "allow"),
         "http://b.com/fr/x/y": ("b.com", "/fr/x/y", "com/fr/x/", "block"),
         "http://b.com/fr/xy": ("b.com", "/fr/xy", "com/fr/", "allow"),
