@@ -158,8 +158,8 @@ def drop_repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
             for piece in pieces(batch):
                 own = _Spans(piece.column("text"), length)
                 kinds = [listed(piece.column(c), own.row, own.print) for c in ("_open", "_given")]
-                _, once = np.unique(own.print, return_index=True)
-                at = once[(kinds[0] | kinds[1])[once]]
+                at = np.flatnonzero(kinds[0] | kinds[1])  # not every document that holds a span lists it
+                at = at[np.unique(own.print[at], return_index=True)[1]]
                 data = own.data.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [piece.column("_id").take(pa.array(own.row[at])), pa.array(own.anchor[at].view(np.int64)),

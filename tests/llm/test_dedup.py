@@ -13,6 +13,7 @@ from navlytics.llm.near_dedup import near_duplicates
 from navlytics.llm.passage_dedup import drop_repeated_passages, interior_names
 from navlytics.llm.span_dedup import drop_repeated_spans, repeated_suffixes
 from tests.llm import plain
+from tests.llm.conftest import prose
 
 
 def by_id(frame):
@@ -124,6 +125,21 @@ def test_spans_under_a_common_anchor(documents, rows, monkeypatch):
     assert by_id(cleaned) == plain.spans(rows)
 
 
+def test_spans_listed_late_in_a_partition(spark):
+    passage = prose(500, 400)
+    rows = [(9, prose(501, 80) + passage + prose(502, 80)), (5, prose(503, 80) + passage[900:2100] + prose(504, 80)),
+            (1, prose(505, 80) + passage + prose(506, 80))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)  # keeps the order of rows where lists are broadcast
+    try:
+        cleaned = drop_repeated_spans(table)
+        found = by_id(cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", digest("kept")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert found == plain.spans(rows)
+
+
 def test_repeated_suffixes():
     text = np.random.default_rng(1).integers(97, 99, 3000).astype(np.uint8)
     text[2000:2100] = text[100:200]
