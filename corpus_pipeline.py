@@ -21,6 +21,9 @@ from navlytics.llm.packing import pack_documents
 from navlytics.llm.queries import SEQUENCE_BYTES, packing_input
 from navlytics.session import shared_root
 
+# Part of a word: a letter, a digit or any non-ASCII character.
+WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` whose ``doc_id`` is not among ``dropped``."""
@@ -35,8 +38,14 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut lines that ten or more documents hold from all but the first of them."""
-    cleaned = drop_repeated_lines(docs, min_documents=10, keep_first=True).select(*docs.columns)
+    """Cut lines that ten or more documents hold from all but the first of them.
+
+    Documents left without a word go: all they said stands in others.
+    """
+    marked = docs.withColumn("__had_words", F.col("text").rlike(WORD))
+    cleaned = drop_repeated_lines(marked, min_documents=10, keep_first=True)
+    emptied = F.col("__had_words") & ~F.col("text").rlike(WORD)
+    cleaned = cleaned.where(~F.coalesce(emptied, F.lit(False))).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -137,3 +137,10 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         assert 0.7 * before < kept.count() <= before, name
     packed = corpus_pipeline.run(spark, sf0001)
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in kept.collect()}
+
+
+def test_pipeline_drops_copies_left_without_words(spark):
+    rows = [(i, "Same line\nAnd another") for i in range(12)] + [(20, "Same line\nits own"), (21, "?!"), (22, None)]
+    documents = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, n_chars bigint")
+    kept = corpus_pipeline.unrepeated_lines(spark, documents, "")
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: rows[0][1], 20: "its own", 21: "?!", 22: None}
