@@ -25,16 +25,19 @@ from navlytics.session import shared_root
 WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` is not among ``dropped``."""
+def _without(docs: DataFrame, dropped: DataFrame, name: str = "doc_id") -> DataFrame:
+    """``docs`` whose ``name`` is not a ``doc_id`` among ``dropped``."""
     gone = dropped.select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["__gone"]), "left_anti")
+    return docs.join(gone, docs[name].eqNullSafe(gone["__gone"]), "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose language can be told; the rest have no text or no letters."""
-    found = identify_languages(docs.select("doc_id", "text"), learn_languages(docs))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
+    # Other columns travel as one, so none is taken for a column that identification adds.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("__others")
+    found = identify_languages(docs.select("text", others), learn_languages(docs))
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+        *(F.col(c if c == "text" else f"__others.{c}") for c in docs.columns))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +60,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, contamination(docs, items, window=10).where("contaminated"))
+    # Named by id and text, so that each is judged by itself also where ids are missing or shared.
+    named = docs.withColumn("__name", F.xxhash64("doc_id", "text"))
+    found = contamination(named.select(F.col("__name").alias("doc_id"), "text"), items, window=10)
+    return _without(named, found.where("contaminated"), "__name").drop("__name")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

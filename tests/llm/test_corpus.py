@@ -144,3 +144,15 @@ def test_pipeline_drops_copies_left_without_words(spark):
     documents = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, n_chars bigint")
     kept = corpus_pipeline.unrepeated_lines(spark, documents, "")
     assert {r.doc_id: r.text for r in kept.collect()} == {0: rows[0][1], 20: "its own", 21: "?!", 22: None}
+
+
+def test_pipeline_judges_documents_without_id_by_themselves(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"  # made up, as are the documents
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, "a clean text", "en", 1), (None, "12 ?!", "en", 2), (None, f"so {item} it goes", "en", 3), (4, "another", "en", 4)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, score int")
+    lettered = corpus_pipeline.known_language(spark, documents, str(tmp_path))
+    assert lettered.columns == documents.columns
+    assert {tuple(r) for r in lettered.collect()} == {rows[0], rows[2], rows[3]}
+    unseen = corpus_pipeline.unseen_by_benchmarks(spark, documents, str(tmp_path))
+    assert {tuple(r) for r in unseen.collect()} == {rows[0], rows[1], rows[3]}
