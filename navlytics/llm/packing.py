@@ -5,7 +5,7 @@ room and holds nothing that must stay apart from it.  Sequences carry bitmaps of
 sources and duplicate clusters they hold; the search goes on from one residual to the
 next larger until a compatible sequence is found, and opens a new one otherwise.
 
-A source or cluster with more pieces than half the sequences cannot be kept apart
+A source or cluster with more pieces than the tokens fill sequences cannot be kept apart
 entirely.  Its pieces are dealt over several lanes, and only pieces of one lane are kept
 apart, so a hot group spreads evenly instead of forcing nearly empty sequences.
 """
@@ -63,11 +63,11 @@ def best_fit(lengths: list[int], capacity: int, groups: list[list]) -> tuple[lis
 def _lanes(pieces: DataFrame, group: str, sequences: int) -> DataFrame:
     """``pieces`` with ``group`` replaced by its lane; null stays null.
 
-    Fewer groups than twice the mean number of pieces in a sequence can hold over half as
-    many pieces as there are sequences, so the table of large groups is always small.
+    Fewer groups than the mean number of pieces in a sequence can hold more pieces than
+    there are sequences, so the table of large groups is always small.
     """
     large = (pieces.where(F.col(group).isNotNull()).groupBy(group).count()
-             .where(F.col("count") * 2 > sequences)
+             .where(F.col("count") > sequences)
              .select(group, F.ceil(F.col("count") * 2 / sequences).alias("_lanes")))
     lane = F.pmod(F.xxhash64("doc_id", "piece", F.lit(group)), F.coalesce("_lanes", F.lit(1)))
     return (pieces.join(F.broadcast(large), group, "left")

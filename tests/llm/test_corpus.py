@@ -47,6 +47,13 @@ def test_packing_spreads_a_group_of_copies(spark):
     assert packed.select("sequence").distinct().count() < 400
 
 
+def test_packing_separates_a_group_that_fits(spark):
+    table = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(10).alias("length"), F.lit(None).alias("source"),
+                                     F.when(F.col("id") < 80, 1).alias("cluster"))
+    packed = pack_documents(table, 100).where("doc_id < 80")
+    assert packed.select("sequence").distinct().count() == packed.count() == 80
+
+
 def test_shards_are_exact_and_whole(spark):
     table = spark.createDataFrame([(i % 900, "x") for i in range(1003)] + [(None, None)], "id bigint, slot string")
     rows = shuffle_into_shards(table, 7).collect()
