@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlytics.llm.decontamination import contamination
+from navlytics.llm.importance import resample_towards
 from navlytics.llm.language import identify_languages, learn_languages
 from navlytics.llm.line_dedup import drop_repeated_lines
 from navlytics.llm.near_dedup import near_duplicates
 from navlytics.llm.neighbours import nearest_neighbours
 from navlytics.llm.packing import pack_documents
+from navlytics.llm.page_text import extract_main_text
 from navlytics.llm.passage_dedup import drop_repeated_passages
 from navlytics.llm.sharding import shuffle_into_shards
 from navlytics.llm.span_dedup import drop_repeated_spans
 from navlytics.llm.url_rules import Rule, judge_urls
+from navlytics.llm.vector_codes import compress_vectors
 
 # Regions whose pages a crawl takes or leaves.
 URL_RULES = [
@@ -107,3 +110,18 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes within strings of 400 bytes that occur more than once go."""
     cleaned = drop_repeated_spans(_table(spark, folder, "documents"), length=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the twentieth of the documents whose words and phrases are most like the benchmark's."""
+    return resample_towards(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as sixteen codes of one byte."""
+    return compress_vectors(_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)

@@ -4,7 +4,9 @@ Every function takes (doc_id, text) pairs and returns a dict by doc_id.
 """
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 BLANK_SEPARATED = r"[^\x20\x09-\x0D]+"
@@ -95,3 +97,53 @@ def similar(docs, length=3, percent=85):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
     return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
+
+
+def importance(docs, target, percent=5, min_words=20):
+    def found(text):
+        words = re.findall(LETTERS_AND_DIGITS, lower(text or ""))
+        runs = [" ".join(w) for n in (1, 2, 3) for w in windows(words, n)]
+        return len(words), [zlib.crc32(run.encode()) % 10000 for run in runs]
+
+    own = {i: found(text) for i, text in docs}
+    corpus = Counter(b for _, buckets in own.values() for b in buckets)
+    wanted = Counter(b for text in target for b in found(text)[1])
+    s, t = sum(corpus.values()) + 10000, sum(wanted.values()) + 10000
+    out = {}
+    for i, (_, buckets) in own.items():
+        weight = sum(math.floor(1000 * math.log((wanted[b] + 1) * s / ((corpus[b] + 1) * t))) for b in buckets)
+        draw = (int(sha(f"42:{i}")[:8], 16) + 0.5) / 4294967296
+        out[i] = [len(buckets), weight, weight + math.floor(-1000 * math.log(-math.log(draw))), None]
+    order = sorted((i for i in own if own[i][0] >= min_words), key=lambda i: (-out[i][2], i))
+    for rank, i in enumerate(order[:percent * len(order) // 100], 1):
+        out[i][3] = rank
+    return {i: tuple(row) for i, row in out.items()}
+
+
+def codes(rows, parts=16, entries=64, rounds=2):
+    """(code, error, label_error, digest) by vec_id, comparing every part with every entry."""
+    rows = sorted(rows)
+    cut = {i: [math.floor(256 * x) for x in vector] for i, vector, _ in rows}
+    width = len(rows[0][1]) // parts
+    pieces = {i: [v[p * width:(p + 1) * width] for p in range(parts)] for i, v in cut.items()}
+    books = [[list(pieces[i][p]) for i, _, _ in rows[:entries]] for p in range(parts)]
+
+    def nearest(p, piece):
+        return min((sum((a - b) ** 2 for a, b in zip(piece, entry)), k) for k, entry in enumerate(books[p]))
+
+    for _ in range(rounds):
+        moved = []
+        for p in range(parts):
+            members = defaultdict(list)
+            for own in pieces.values():
+                members[nearest(p, own[p])[1]].append(own[p])
+            moved.append([[sum(x) // len(members[k]) for x in zip(*members[k])] if k in members else entry
+                          for k, entry in enumerate(books[p])])
+        books = moved
+    found = {i: [nearest(p, own[p]) for p in range(parts)] for i, own in pieces.items()}
+    error = {i: sum(d for d, _ in own) for i, own in found.items()}
+    by_label = Counter()
+    for i, _, label in rows:
+        by_label[label] += error[i]
+    digest = sha(",".join(str(x) for book in books for entry in book for x in entry))
+    return {i: ("".join(f"{k:02x}" for _, k in found[i]), error[i], by_label[label], digest) for i, _, label in rows}
