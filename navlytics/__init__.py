@@ -11,4 +11,11 @@ whole-stage code generation and scales with the number of funds, days and
 investors.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get the library's functions with their code, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

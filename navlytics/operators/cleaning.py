@@ -9,7 +9,7 @@ per-fund window never grows with the number of funds or investors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlytics.functions.dates import parse_mixed_date
@@ -55,17 +55,18 @@ def first_valid_nav(raw_nav: DataFrame) -> DataFrame:
             .agg(F.min_by("nav", "line_no").alias("nav")))
 
 
-def fill_calendar_gaps(nav: DataFrame) -> DataFrame:
+def fill_calendar_gaps(nav: DataFrame, through: Column | None = None) -> DataFrame:
     """Expand each fund to every calendar day between its first and last date.
 
     A day with no price takes the price of the latest earlier day.  Each row
     is exploded up to the day before the fund's next price date, so no
-    calendar table or join is needed.
+    calendar table or join is needed.  With ``through`` a fund's last price is
+    carried on to that date, which no fund's last date may exceed.
     """
     w = Window.partitionBy("amfi_code").orderBy("date")
     nxt = F.lead("date").over(w)
     spans = nav.select("amfi_code", "date", "nav", nxt.alias("_next"))
-    end = F.coalesce(F.date_sub("_next", 1), F.col("date"))
+    end = F.coalesce(F.date_sub("_next", 1), F.col("date") if through is None else through)
     return spans.select("amfi_code",
                         F.explode(F.sequence("date", end)).alias("date"),
                         "nav")

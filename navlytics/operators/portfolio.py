@@ -63,9 +63,8 @@ def equity_baskets(funds: DataFrame, nav_codes: DataFrame, size: int = BASKET_SI
     eligible = (funds.filter(F.col("category") == category).select("amfi_code").distinct()
                 .join(nav_codes, "amfi_code", "left_semi"))
     idx = F.row_number().over(Window.orderBy("amfi_code")) - 1
-    numbered = eligible.withColumn("_i", idx)
-    total = eligible.agg(F.count(F.lit(1))).scalar()
-    return (numbered.filter(F.col("_i") < F.floor(total / size) * size)
+    numbered = eligible.select("amfi_code", idx.alias("_i"), F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
+    return (numbered.filter(F.col("_i") < F.floor(F.col("_n") / size) * size)
             .select((F.floor(F.col("_i") / size) + 1).cast("int").alias("basket"),
                     (F.col("_i") % size + 1).cast("int").alias("position"),
                     "amfi_code"))

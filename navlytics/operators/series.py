@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from navlytics.operators.cleaning import fill_calendar_gaps
+
 # Index names tried in order for the market benchmark; the first that has rows wins.
 BENCHMARK_PREFERENCE = ["NIFTY 100", "NIFTY50"]
 # The broad market index used by single-index reports.
@@ -79,26 +81,18 @@ def with_benchmark(returns: DataFrame, bench: DataFrame) -> DataFrame:
     return returns.join(F.broadcast(bench), "date", "left")
 
 
-def fill_panel(nav: DataFrame) -> DataFrame:
+def fill_panel(prices: DataFrame) -> DataFrame:
     """Carry each fund forward over every date seen in any fund, to the last one.
 
-    Expects gap-free daily series (the cleaned NAV), so inside a fund's own
-    span every date is already present.  A fund that stopped early is
-    extended from the day after its last date to the global last date, over
-    the dates present in any fund; nothing is filled before a fund's start.
-    The date set is bounded by the calendar, so it is broadcast.
+    ``prices`` hold one row per fund and priced day; a fund's series counts as present on
+    every day between its first and last price.  Nothing is filled before a fund's start.
+    ``prices`` are read three times, so callers write them once before.  The dates of all
+    funds are bounded by the calendar and broadcast.
     """
-    dates = nav.select("date").distinct()
-    last_global = nav.agg(F.max("date")).scalar()
-    ends = (nav.groupBy("amfi_code")
-            .agg(F.max("date").alias("_last"), F.max_by("nav", "date").alias("nav"))
-            .withColumn("_g", last_global)
-            .filter(F.col("_last") < F.col("_g")))
-    extension = (ends.select("amfi_code", "nav",
-                             F.explode(F.sequence(F.date_add("_last", 1), F.col("_g"))).alias("date"))
-                 .join(F.broadcast(dates), "date", "left_semi"))
-    return nav.select("amfi_code", "date", "nav").unionByName(
-        extension.select("amfi_code", "date", "nav"))
+    spans = prices.groupBy("amfi_code").agg(F.min("date").alias("start"), F.max("date").alias("end"))
+    dates = spans.select(F.explode(F.sequence("start", "end")).alias("date")).distinct()
+    filled = fill_calendar_gaps(prices, prices.agg(F.max("date")).scalar())
+    return filled.join(F.broadcast(dates), "date", "left_semi").select("amfi_code", "date", "nav")
 
 
 def rolling_sharpe(returns: DataFrame, window: int = 90) -> DataFrame:

@@ -35,13 +35,11 @@ def key_violation_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def load_star_schema(spark: SparkSession, tables: dict[str, DataFrame],
-                     checked: dict[str, DataFrame], out_root: str) -> DataFrame:
+def load_star_schema(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Write every table (replacing earlier versions) and reconcile counts.
 
-    Keys are checked on the tables as written; ``checked`` names other rows to check
-    for some of them (for the fund dimension, the master rows before copies are
-    collapsed).  The key report is written beside the tables.  Returns (table_name, expected,
+    Keys are checked on the tables as written, and the key report is written beside them:
+    rows that share a key are reported, never dropped.  Returns (table_name, expected,
     loaded, ok) for the reconciled fact tables; a mismatch is reported, not
     fatal.
     """
@@ -53,7 +51,7 @@ def load_star_schema(spark: SparkSession, tables: dict[str, DataFrame],
             df = df.observe(observed[name], F.count(F.lit(1)).alias("rows"))
         df.write.mode("overwrite").parquet(f"{out_root}/{name}")
     written = {name: spark.read.parquet(f"{out_root}/{name}") for name in tables}
-    key_violation_report(written | checked).write.mode("overwrite").parquet(f"{out_root}/key_violations")
+    key_violation_report(written).write.mode("overwrite").parquet(f"{out_root}/key_violations")
     n_bad = spark.read.parquet(f"{out_root}/key_violations").count()
     if n_bad:
         log.warning("primary key violations: %d keys (see key_violations)", n_bad)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlytics.operators import cleaning
+from navlytics.session import materialize
 from navlytics.sources.raw import read_table
 
 
@@ -18,6 +19,11 @@ def clean_nav(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_nav_history(raw(spark, root, "nav_history"))
 
 
+def daily_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The price of each fund and priced day, without gaps filled, written once for several readers."""
+    return materialize(cleaning.first_valid_nav(raw(spark, root, "nav_history")))
+
+
 def clean_txn(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned transactions numbered in load order (the fact_transactions table)."""
     return cleaning.clean_transactions(raw(spark, root, "investor_transactions"))

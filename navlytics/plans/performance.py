@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlytics.operators import metrics, recommend, reports, scoring, series
-from navlytics.plans.inputs import CLEAN_NAV_CTE, DIM_FUND_CTE, clean_nav, dim_fund, levels, nav_calendar
+from navlytics.plans.inputs import (CLEAN_NAV_CTE, DIM_FUND_CTE, clean_nav, daily_prices, dim_fund, levels,
+                                    nav_calendar)
 from navlytics.session import job_dir, materialize
 
 log = logging.getLogger(__name__)
@@ -44,13 +45,13 @@ def fund_scorecard(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def nav_panel_fill(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned NAV carried forward over every date seen in any fund."""
-    return series.fill_panel(clean_nav(spark, root))
+    return series.fill_panel(daily_prices(spark, root))
 
 
 def fund_scorecard_strict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Strict scorecard over the forward-filled panel; writes it and the alpha report."""
     funds = dim_fund(spark, root)
-    panel = series.fill_panel(clean_nav(spark, root)).join(
+    panel = series.fill_panel(daily_prices(spark, root)).join(
         funds.select("amfi_code"), "amfi_code", "left_semi")
     profile = materialize(metrics.strict_risk_profile(panel, levels(spark, root)))
     return _scorecard_reports(profile, scoring.fund_scorecard_strict(profile, funds),

@@ -9,6 +9,7 @@ from navlytics.operators import cleaning, distributions, metrics, portfolio
 from navlytics.operators.cleaning import first_valid_nav, valid_nav_rows
 from navlytics.plans.inputs import (CLEAN_NAV_CTE, CLEAN_PERFORMANCE_CTE, DIM_FUND_CTE, clean_nav,
                                     clean_perf, dim_fund, raw)
+from navlytics.session import materialize
 
 
 def _returns(spark: SparkSession, root: str) -> DataFrame:
@@ -63,8 +64,10 @@ def return_correlation(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 
 def _covariance(spark: SparkSession, root: str) -> DataFrame:
-    baskets = portfolio.equity_baskets(dim_fund(spark, root), _nav_codes(spark, root))
-    return portfolio.return_covariance(_returns(spark, root), baskets)
+    """Covariances of the baskets; only their members' prices are cleaned."""
+    baskets = materialize(portfolio.equity_baskets(dim_fund(spark, root), _nav_codes(spark, root)))
+    members = raw(spark, root, "nav_history").join(baskets.select("amfi_code"), "amfi_code", "left_semi")
+    return portfolio.return_covariance(metrics.fund_returns(cleaning.clean_nav_history(members)), baskets)
 
 
 def return_covariance(spark: SparkSession, root: str) -> DataFrame:

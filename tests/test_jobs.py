@@ -135,6 +135,8 @@ def test_warehouse_reload_is_identical(spark):
     nav_second = spark.read.parquet(f"{out}/fact_nav").toPandas().sort_values(["amfi_code", "date"])
     assert first.ok.all() and first.equals(second)
     assert nav_first.reset_index(drop=True).equals(nav_second.reset_index(drop=True))
+    master = spark.read.parquet(f"{folder}/fund_master.parquet").filter("amfi_code IS NOT NULL")
+    assert spark.read.parquet(f"{out}/dim_fund").count() == master.count() > master.distinct().count()
     violations = spark.read.parquet(f"{out}/key_violations").toPandas()
     assert set(violations.table_name) >= {"dim_fund", "fact_performance"}
 

@@ -1,6 +1,9 @@
 """Investor positions, money-weighted returns, merged prices and the lapse forecast."""
 
 import datetime
+import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -52,21 +55,37 @@ def test_investor_returns_by_hand(spark):
 
 def test_rate_nearest_zero_against_polynomial_roots():
     rng = np.random.default_rng(3)
+    flows = [rng.integers(-300, 300, rng.integers(2, 8)).astype(float) for _ in range(400)] + [np.array([5.0])]
+    for own in flows:
+        own[0] = own[0] or 1.0
+    start = np.concatenate([[0], np.cumsum([len(own) for own in flows])])
+    years = np.concatenate([np.arange(len(own)) for own in flows])
     several = 0
-    for _ in range(400):
-        flows = rng.integers(-300, 300, rng.integers(2, 8)).astype(float)
-        flows[0] = flows[0] or 1.0
-        roots = np.roots(flows)  # growth factors of yearly flows
+    for own, found in zip(flows, positions.annual_returns(positions.Flows(start, years, np.concatenate(flows)))):
+        roots = np.roots(own)  # growth factors of yearly flows
         rates = [z.real - 1 for z in roots if abs(z.imag) < 1e-9 and 0.01 < z.real < 11]
         several += len(rates) > 1
-        found = positions.annual_return(np.arange(len(flows)) * 365, flows)
         if rates:
             assert found == pytest.approx(min(rates, key=abs), abs=1e-7)
         else:
-            assert found is None
+            assert np.isnan(found)
     assert several > 10
 
 
+def test_investor_returns_need_no_library_on_workers(tmp_path):
+    """Runs from another folder, with the library on the driver's search path alone."""
+    code = f"""
+import sys
+sys.path.insert(0, {os.getcwd()!r})
+from navlytics.plans import investors
+from navlytics.session import build_session
+spark = build_session("local[2]", checkpoint_dir={str(tmp_path)!r})
+assert investors.investor_returns(spark, {data_dir("sf0.001")!r}).toPandas().annual_return.notna().any()
+"""
+    env = {k: v for k, v in os.environ.items() if k not in ("PYTHONPATH", "SPARK_HOME")}
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, check=True, timeout=300)
+
+
 def test_investor_returns_agree_with_positions(spark, sf001):
     held = investors.investor_holdings(spark, sf001).toPandas()
     held = held[held.invested + held.redeemed > 0].fillna({"current_value": 0})

@@ -91,9 +91,13 @@ def test_text_after_a_value_is_not_ignored(spark):
 def test_feed_payload_is_one_json_object(spark):
     # Payloads made up for the test.
     good = '{"meta": {}, "data": [{"date": "01-02-2024", "nav": "10.5"}], "status": "ok"}'
-    texts = [good, f" {good}\n", good + " x", good + good, f"{good},{good}", good[:-1], "", None]
-    rows = spark.createDataFrame(list(enumerate(texts)), "k int, payload string")
-    assert [r.k for r in feed.with_acceptance(rows).filter("accepted").collect()] == [0, 1]
+    number = '{"data": [{"date": "01-02-2024", "nav": 10.5}, {"nav": "1", "date": "29-02-2024"}]}'
+    bad = [good + " x", good + good, f"{good},{good}", good[:-1], "", None, f"[{good}]",
+           good.replace('"', "'"), good + "]", good + "] x", good + "}", good + "} x", good + '], "x": [', good + ', "x": 1',
+           good.replace("{}", "NaN"), good.replace("{}", "{x: 1}"), good.replace("{}", "01"), good.replace("}]", "},]")]
+    rows = spark.createDataFrame(list(enumerate([good, f" {good}\n", number, *bad])), "k int, payload string")
+    assert [r.k for r in feed.with_acceptance(rows).filter("accepted").collect()] == [0, 1, 2]
+    assert feed.flatten_payloads(rows.selectExpr("payload", "1 scheme_code", "'' scheme_name", "now() fetched_at")).count() == 4
 
 
 def test_basket_without_common_dates_stays(spark):
