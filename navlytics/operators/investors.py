@@ -100,6 +100,30 @@ def sip_continuity_rate(continuity: DataFrame) -> DataFrame:
         F.try_divide(100.0 * F.col("healthy"), F.col("eligible")), F.lit(0.0)))
 
 
+def sip_survival_curve(txn: DataFrame, pause_days: int = 90) -> DataFrame:
+    """Share of SIP investors still paying after each month, by the year they began (Kaplan-Meier).
+
+    Investors without a SIP in the last ``pause_days`` of the log have stopped.  The others
+    leave the curve after their last month without counting as losses, since nobody
+    knows yet when they will stop.
+    """
+    sips = txn.filter(_is("SIP"))
+    spans = sips.groupBy("investor_id").agg(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))
+    length = F.months_between(F.trunc("last", "month"), F.trunc("first", "month")).cast("int")
+    stopped = F.col("last") <= F.date_sub(sips.agg(F.max("transaction_date")).scalar(), pause_days)
+    ends = (spans.groupBy(F.year("first").alias("start_year"), length.alias("month"))
+            .agg(F.count(F.lit(1)).alias("leaving"), F.count_if(stopped).alias("stopped")))
+    # From here on there is one row for each year and month.
+    months = (ends.groupBy("start_year").agg(F.max("month").alias("last"))
+              .select("start_year", F.explode(F.sequence(F.lit(0), "last")).alias("month")))
+    year = Window.partitionBy("start_year")
+    at_risk = F.sum("leaving").over(year.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    curve = months.join(ends, ["start_year", "month"], "left").fillna(0, ["leaving", "stopped"]).withColumn("at_risk", at_risk)
+    so_far = year.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return curve.select("start_year", "month", "at_risk", "stopped",
+                        F.product(1 - F.col("stopped") / F.col("at_risk")).over(so_far).alias("survival"))
+
+
 def investor_profile(txn_rows: DataFrame, min_sips: int = MIN_SIPS) -> DataFrame:
     """One row per investor: activity, cohort, SIP status and latest KYC.
 

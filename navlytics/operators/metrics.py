@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from navlytics.operators.series import (BENCHMARK_PREFERENCE, BROAD_INDEX, TRADING_DAYS,
                                         benchmark_returns, daily_returns, index_levels,
-                                        index_returns, returns_and_drawdown, with_benchmark)
+                                        index_returns, preferred_index, returns_and_drawdown, with_benchmark)
+from navlytics.session import materialize
 
 RF_STANDARD = 0.065   # annual risk-free rate of the scorecard profiles
 RF_SUMMARY = 0.07     # annual risk-free rate of the summary and portfolio reports
@@ -256,3 +257,65 @@ def tracking_error(nav: DataFrame, levels: DataFrame, years: int = 3,
                  F.stddev_samp(F.col("r") - F.col("b")).alias("_sd"))
             .filter(F.col("_n") >= 2)
             .select("amfi_code", "index_name", (F.col("_sd") * SQRT_DAYS).alias("tracking_error")))
+
+
+def rolling_returns(nav: DataFrame, horizons: tuple[int, ...] = CAGR_YEARS) -> DataFrame:
+    """What every possible holding period of N years earned, summed up per fund and N.
+
+    ``nav`` has no gaps, so the day N calendar years later is one of two or three rows
+    further on (leap days decide which), and no join is needed.  29 February leads to 28
+    February where that year has no 29th.
+    """
+    w = Window.partitionBy("amfi_code").orderBy("date")
+    rows = nav
+    for n in horizons:
+        end = F.add_months("date", 12 * n)
+        later = [F.when(F.lead("date", days).over(w) == end, F.lead("nav", days).over(w))
+                 for days in range(365 * n, 365 * n + n // 4 + 2)]
+        rows = rows.withColumn(f"_grown_{n}", F.coalesce(*later) / F.col("nav"))
+    aggs = []
+    for n in horizons:
+        grown = F.col(f"_grown_{n}")
+        earned = F.pow(grown, 1.0 / n) - 1
+        aggs.append(F.struct(
+            F.lit(n).alias("years"), F.count(grown).alias("periods"), F.min(earned).alias("worst"),
+            F.percentile(earned, F.lit(0.5)).alias("median"), F.avg(earned).alias("mean"), F.max(earned).alias("best"),
+            F.avg((grown < 1).cast("double")).alias("loss_share")))
+    return (rows.groupBy("amfi_code").agg(F.array(*aggs).alias("_found")).select("amfi_code", F.inline("_found"))
+            .filter(F.col("periods") > 0))
+
+
+def hedged_returns(nav: DataFrame, levels: DataFrame, months: int = 12,
+                   prefer: list[str] = BENCHMARK_PREFERENCE) -> DataFrame:
+    """Each fund's monthly return with its beta's worth of the market index sold against it.
+
+    A month's beta is fitted on the ``months`` before it.  Each month keeps the sums that a
+    regression needs, so moving on by a month adds up a few rows instead of a year of days.
+    """
+    index = materialize(preferred_index(levels, prefer))
+    moves = index_returns(index).filter(F.col("b").isNotNull()).select("date", "b")
+    month = F.trunc("date", "month")
+    number = (12 * F.year("month") + F.month("month")).alias("number")
+    closes = index.groupBy(month.alias("month")).agg(F.max_by("close_value", "date").alias("close")).select("*", number)
+    in_order = Window.partitionBy(F.lit(0)).orderBy("number").rangeBetween(-1, -1)  # one row for each month
+    index_moves = closes.select("month", (F.col("close") / F.first("close").over(in_order) - 1).alias("index_return"))
+
+    r, b = F.col("r"), F.when(F.col("r").isNotNull(), F.col("b"))
+    both = b.isNotNull()
+    sums = {"n": F.count(b), "sr": F.sum(F.when(both, r)), "sb": F.sum(b), "srb": F.sum(r * b), "sbb": F.sum(b * b),
+            "low": F.min(b), "high": F.max(b)}
+    monthly = (with_benchmark(daily_returns(nav), moves).groupBy("amfi_code", month.alias("month"))
+               .agg(*(total.alias(name) for name, total in sums.items()), F.max("date").alias("_end"),
+                    F.max_by("nav", "date").alias("_nav"))
+               .select("*", number, F.when(F.col("_end") == F.last_day("month"), F.col("_nav")).alias("close")))
+    fund = Window.partitionBy("amfi_code").orderBy("number")
+    before = fund.rangeBetween(-months, -1)
+    total = {name: F.sum(name).over(before) for name in ("n", "sr", "sb", "srb", "sbb")}
+    varies = (total["n"] >= MIN_REGRESSION_PAIRS) & (F.max("high").over(before) > F.min("low").over(before))
+    slope = ((total["n"] * total["srb"] - total["sr"] * total["sb"])
+             / (total["n"] * total["sbb"] - total["sb"] * total["sb"]))
+    found = monthly.select("amfi_code", "month", F.when(varies, slope).alias("beta"),
+                           (F.col("close") / F.first("close").over(fund.rangeBetween(-1, -1)) - 1).alias("fund_return"))
+    return (found.join(F.broadcast(index_moves), "month")
+            .withColumn("hedged_return", F.col("fund_return") - F.col("beta") * F.col("index_return"))
+            .dropna().select("amfi_code", "month", "beta", "fund_return", "index_return", "hedged_return"))

@@ -45,6 +45,24 @@ def returns_and_drawdown(nav: DataFrame) -> DataFrame:
     return with_drawdown(daily_returns(nav))
 
 
+def drawdown_episodes(nav: DataFrame) -> DataFrame:
+    """Every fall of each fund below its highest price so far: peak, trough, recovery, depth.
+
+    ``nav`` has no gaps, so the last day at the highest price is the day before the fall.
+    All days of a fall share that day, which names the episode; falls are then summed up
+    where the windows left them, without another shuffle.
+    """
+    so_far = by_fund().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = with_drawdown(nav).withColumns({
+        "peak_date": F.max(F.when(F.col("drawdown") >= 0, F.col("date"))).over(so_far),
+        "next_date": F.lead("date").over(by_fund())})
+    return (days.filter(F.col("drawdown") < 0).groupBy("amfi_code", "peak_date")
+            .agg(F.min(F.struct("nav", "date")).alias("trough"), F.min("drawdown").alias("depth"),
+                 F.max(F.struct("date", "next_date")).alias("end"))
+            .select("amfi_code", "peak_date", F.col("trough.date").alias("trough_date"),
+                    F.col("end.next_date").alias("recovery_date"), "depth"))
+
+
 def index_levels(levels: DataFrame, names: list[str]) -> DataFrame:
     """Closing levels of the named indices, null closes and repeated rows dropped."""
     return (levels.filter(F.col("index_name").isin(names) & F.col("close_value").isNotNull())

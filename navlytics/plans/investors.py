@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navlytics.operators import distributions, forecast, investors, positions, recommend, reports
+from navlytics.operators import distributions, forecast, gains, investors, positions, recommend, reports
 from navlytics.plans.inputs import (CLEAN_NAV_CTE, CLEAN_TRANSACTIONS_CTE, DIM_FUND_CTE,
-                                    clean_nav, clean_txn_rows, dim_fund, nav_calendar)
+                                    clean_nav, clean_txn, clean_txn_rows, dim_fund, nav_calendar)
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +77,16 @@ def investor_returns(spark: SparkSession, root: str) -> DataFrame:
                                       nav_calendar(spark, root)[1])
 
 
+def realised_gains_fifo(spark: SparkSession, root: str) -> DataFrame:
+    """The gain of every redemption against the investor's oldest purchases of the fund."""
+    return gains.realised_gains(clean_txn(spark, root), clean_nav(spark, root))
+
+
+def sip_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How long investors keep up their SIPs, by the year in which they began."""
+    return investors.sip_survival_curve(clean_txn_rows(spark, root))
+
+
 def sip_lapse_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Which active SIP investors will stop paying, with a test on the last ninety days."""
     return forecast.sip_lapse_forecast(clean_txn_rows(spark, root))
@@ -227,3 +237,43 @@ held AS (
   FROM trades GROUP BY 1, 2
 )
 SELECT h.*, last_nav, units * last_nav AS current_value FROM held h LEFT JOIN last_prices USING (amfi_code)"""
+
+SIP_SURVIVAL_CURVE_SQL = f"""WITH {CLEAN_TRANSACTIONS_CTE},
+sips AS (SELECT * FROM clean_txn WHERE transaction_type = 'SIP'),
+spans AS (
+  SELECT year(min(transaction_date)) AS start_year,
+         12 * (year(max(transaction_date)) - year(min(transaction_date)))
+           + month(max(transaction_date)) - month(min(transaction_date)) AS length,
+         max(transaction_date) <= (SELECT max(transaction_date) FROM sips) - 90 AS gone
+  FROM sips GROUP BY investor_id
+),
+months AS (SELECT start_year, unnest(range(max(length) + 1)) AS month FROM spans GROUP BY 1),
+counts AS (
+  SELECT m.start_year, m.month, count(*) AS at_risk, count(*) FILTER (WHERE gone AND length = m.month) AS stopped
+  FROM months m JOIN spans s ON s.start_year = m.start_year AND s.length >= m.month GROUP BY 1, 2
+)
+SELECT *, product(1 - stopped / at_risk) OVER (PARTITION BY start_year ORDER BY month) AS survival FROM counts"""
+
+# Purchases and redemptions as stretches on a line of units, joined where they overlap.
+REALISED_GAINS_FIFO_SQL = f"""WITH {CLEAN_NAV_CTE}, {CLEAN_TRANSACTIONS_CTE},
+numbered AS (SELECT *, row_number() OVER (ORDER BY line_no) AS id FROM clean_txn),
+trades AS (
+  SELECT investor_id, t.amfi_code, id, n.date, n.nav, transaction_type = 'REDEMPTION' AS sold, amount_inr / n.nav AS units
+  FROM numbered t JOIN clean_nav n ON n.amfi_code = t.amfi_code AND n.date = t.transaction_date WHERE transaction_type <> 'OTHER'
+),
+totals AS (
+  SELECT *, coalesce(sum(units) FILTER (WHERE NOT sold) OVER w, 0) AS bought, coalesce(sum(units) FILTER (WHERE sold) OVER w, 0) AS asked
+  FROM trades WINDOW w AS (PARTITION BY investor_id, amfi_code ORDER BY date, id ROWS UNBOUNDED PRECEDING)
+),
+limited AS (SELECT *, asked + least(0, min(bought - asked) OVER (PARTITION BY investor_id, amfi_code ORDER BY date, id)) AS taken FROM totals),
+lines AS (SELECT *, coalesce(lag(taken) OVER (PARTITION BY investor_id, amfi_code ORDER BY date, id), 0) AS before FROM limited),
+pieces AS (
+  SELECT r.investor_id, r.amfi_code, r.id AS redemption_id, r.date AS redemption_date, r.nav, p.id AS purchase_id,
+         p.date AS purchase_date, p.nav AS paid, least(r.taken, p.bought) - greatest(r.before, p.bought - p.units) AS units
+  FROM lines r JOIN lines p ON p.investor_id = r.investor_id AND p.amfi_code = r.amfi_code AND r.sold AND NOT p.sold
+  UNION ALL
+  SELECT investor_id, amfi_code, id, date, nav, NULL, NULL, NULL, units - (taken - before) FROM lines WHERE sold
+)
+SELECT investor_id, amfi_code, redemption_id, redemption_date, purchase_id, purchase_date, units, units * nav AS proceeds,
+       units * paid AS cost, units * nav - units * paid AS gain, redemption_date - purchase_date AS held_days
+FROM pieces WHERE units >= 0.0001"""

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navlytics.operators import metrics, recommend, reports, scoring, series
+from navlytics.operators import metrics, recommend, reports, scoring, series, style
 from navlytics.plans.inputs import (CLEAN_NAV_CTE, DIM_FUND_CTE, clean_nav, daily_prices, dim_fund, levels,
-                                    nav_calendar)
+                                    nav_calendar, raw)
 from navlytics.session import job_dir, materialize
 
 log = logging.getLogger(__name__)
@@ -116,6 +116,26 @@ def riskiest_funds(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
         "rank", "fund_id", "fund_name", "var_95", "cvar_95")
 
 
+def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """When each fall of a fund's price began, hit bottom and was made up for."""
+    return series.drawdown_episodes(clean_nav(spark, root))
+
+
+def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What holders earned over every possible one, three and five-year period."""
+    return metrics.rolling_returns(clean_nav(spark, root))
+
+
+def hedged_fund_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly returns of each fund with its market risk sold off."""
+    return metrics.hedged_returns(clean_nav(spark, root), levels(spark, root))
+
+
+def fund_style_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The mix of market indices each fund behaved like, year by year."""
+    return style.style_weights(clean_nav(spark, root), levels(spark, root), raw(spark, root, "benchmark_map"))
+
+
 def fund_vs_benchmark(spark: SparkSession, root: str, code: int = 100001,
                       index_name: str = series.BROAD_INDEX) -> DataFrame:
     """One fund and the broad index on common dates, both rebased to 100."""
@@ -361,3 +381,44 @@ SELECT amfi_code, date, CASE WHEN k >= 90 THEN m END AS rolling_mean,
        CASE WHEN k >= 90 THEN s END AS rolling_sd,
        CASE WHEN k >= 90 AND s > 0 THEN m / s * sqrt(252) END AS rolling_sharpe
 FROM r"""
+
+DRAWDOWN_EPISODES_SQL = f"""WITH {CLEAN_NAV_CTE},
+peaks AS (SELECT *, max(nav) OVER (PARTITION BY amfi_code ORDER BY date) AS peak FROM clean_nav),
+runs AS (SELECT *, sum(CASE WHEN nav = peak THEN 1 ELSE 0 END) OVER (PARTITION BY amfi_code ORDER BY date) AS run,
+                max(date) OVER (PARTITION BY amfi_code) AS last_date FROM peaks)
+SELECT amfi_code, min(date) - 1 AS peak_date, arg_min(date, (nav, date)) AS trough_date,
+       CASE WHEN max(date) < any_value(last_date) THEN max(date) + 1 END AS recovery_date, min(nav) / any_value(peak) - 1 AS depth
+FROM runs WHERE nav < peak GROUP BY amfi_code, run"""
+
+ROLLING_RETURNS_SQL = f"""WITH {CLEAN_NAV_CTE},
+periods AS (
+  SELECT a.amfi_code, y.years, b.nav / a.nav AS grown
+  FROM clean_nav a CROSS JOIN (SELECT unnest([1, 3, 5]) AS years) y
+  JOIN clean_nav b ON b.amfi_code = a.amfi_code AND b.date = CAST(a.date + to_years(y.years) AS DATE)
+)
+SELECT amfi_code, years, count(*) AS periods, min(grown) ** (1.0 / years) - 1 AS worst,
+       median(grown ** (1.0 / years) - 1) AS median, avg(grown ** (1.0 / years) - 1) AS mean,
+       max(grown) ** (1.0 / years) - 1 AS best, avg(CASE WHEN grown < 1 THEN 1.0 ELSE 0.0 END) AS loss_share
+FROM periods GROUP BY 1, 2"""
+
+HEDGED_FUND_RETURNS_SQL = f"""WITH {CLEAN_NAV_CTE},
+closes AS (
+  SELECT DISTINCT date, close_value FROM benchmark_indices WHERE close_value IS NOT NULL AND index_name =
+    (SELECT min(index_name) FROM benchmark_indices WHERE index_name IN ('NIFTY 100', 'NIFTY50') AND close_value IS NOT NULL)
+),
+moves AS (SELECT date, close_value / lag(close_value) OVER (ORDER BY date) - 1 AS b FROM closes),
+days AS (SELECT amfi_code, date, r, b FROM nav_returns JOIN moves USING (date) WHERE r IS NOT NULL AND b IS NOT NULL),
+index_months AS (SELECT date_trunc('month', date) AS month, arg_max(close_value, date) AS close FROM closes GROUP BY 1),
+ends AS (SELECT amfi_code, date_trunc('month', date) AS month, nav FROM clean_nav WHERE date = last_day(date)),
+months AS (
+  SELECT e.amfi_code, e.month, e.nav / p.nav - 1 AS fund_return, i.close / j.close - 1 AS index_return
+  FROM ends e JOIN ends p ON p.amfi_code = e.amfi_code AND p.month = e.month - INTERVAL 1 MONTH
+  JOIN index_months i ON i.month = e.month JOIN index_months j ON j.month = e.month - INTERVAL 1 MONTH
+),
+fits AS (
+  SELECT m.amfi_code, m.month, fund_return, index_return, regr_slope(r, b) AS beta
+  FROM months m JOIN days d ON d.amfi_code = m.amfi_code AND d.date < m.month AND d.date >= m.month - INTERVAL 12 MONTH
+  GROUP BY ALL HAVING count(*) > 100 AND min(b) < max(b)
+)
+SELECT amfi_code, CAST(month AS DATE) AS month, beta, fund_return, index_return,
+       fund_return - beta * index_return AS hedged_return FROM fits"""

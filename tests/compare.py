@@ -48,8 +48,8 @@ def _sort_key(df: pd.DataFrame) -> pd.DataFrame:
     keys = pd.DataFrame(index=df.index)
     for c in df.columns:
         col = df[c]
-        if pd.api.types.is_float_dtype(col):
-            keys[c] = col.round(6).fillna(-1e300)
+        if pd.api.types.is_numeric_dtype(col) and not pd.api.types.is_bool_dtype(col):
+            keys[c] = col.astype(float).round(6).fillna(-1e300)
         else:
             keys[c] = col.map(lambda v: "\x00" if v is None or (isinstance(v, float) and math.isnan(v))
                               else str(v))

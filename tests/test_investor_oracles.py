@@ -15,6 +15,8 @@ CASES = {
     "sip_demographic_share": (inv.sip_demographic_share, inv.SIP_DEMOGRAPHIC_SHARE_SQL),
     "investor_profile": (inv.investor_profile, inv.INVESTOR_PROFILE_SQL),
     "investor_holdings": (inv.investor_holdings, inv.INVESTOR_HOLDINGS_SQL),
+    "realised_gains_fifo": (inv.realised_gains_fifo, inv.REALISED_GAINS_FIFO_SQL),
+    "sip_survival_curve": (inv.sip_survival_curve, inv.SIP_SURVIVAL_CURVE_SQL),
     "recommend_by_history": (inv.recommend_by_history, inv.RECOMMEND_BY_HISTORY_SQL),
     "sip_amount_box_stats": (inv.sip_amount_box_stats, inv.SIP_AMOUNT_BOX_STATS_SQL),
 }

@@ -18,6 +18,9 @@ CASES = {
     "tracking_error": (perf.tracking_error, perf.TRACKING_ERROR_SQL),
     "fund_vs_benchmark": (perf.fund_vs_benchmark, perf.FUND_VS_BENCHMARK_SQL),
     "nav_panel_fill": (perf.nav_panel_fill, perf.NAV_PANEL_FILL_SQL),
+    "drawdown_episodes": (perf.drawdown_episodes, perf.DRAWDOWN_EPISODES_SQL),
+    "rolling_returns": (perf.rolling_returns, perf.ROLLING_RETURNS_SQL),
+    "hedged_fund_returns": (perf.hedged_fund_returns, perf.HEDGED_FUND_RETURNS_SQL),
     "rolling_sharpe_leaders": (perf.rolling_sharpe_leaders, perf.ROLLING_SHARPE_LEADERS_SQL),
 }
 
