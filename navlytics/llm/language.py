@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlytics.llm.text_arrays import flat_bytes, pieces
+from navlytics.session import materialize
 
 UNDETERMINED = "und"
 
@@ -29,6 +30,8 @@ ORDERS = (2, 3)
 CANDIDATES = 4
 # Texts turned into one presence matrix.
 ROWS = 256
+# Texts summed up by one task, and the most such sums sent to the driver.
+TEXTS_PER_SUM, MOST_SUMS = 2_048, 64
 
 # Letters in lower case; other ASCII characters separate.
 _LETTERS = np.arange(256, dtype=np.uint32)
@@ -66,36 +69,63 @@ def _normed(held: np.ndarray) -> np.ndarray:
     return rows
 
 
-def fit_kernel_ridge(held: np.ndarray, labels: list[str], landmarks: int, ridge: float = 1e-3,
-                     seed: int = 7) -> LanguageModel:
-    languages = sorted(set(labels))
-    texts = _normed(held)
-    chosen = np.random.default_rng(seed).permutation(len(texts))[:landmarks]
-    marks = texts[chosen]
-    between, among = (texts @ marks.T).astype(np.float64), (marks @ marks.T).astype(np.float64)
-    target = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
-    # Each language weighs the same, however many texts it has.
-    weight = np.array([1 / labels.count(x) for x in labels])[:, None] * len(labels) / len(languages)
-    system = between.T @ (weight * between) + ridge * len(labels) * among + 1e-8 * np.eye(len(among))
-    return LanguageModel(languages, marks.T @ np.linalg.solve(system, between.T @ (weight * target)).astype(np.float32))
+def fit_kernel_ridge(texts: DataFrame, landmarks: int, ridge: float = 1e-3) -> LanguageModel | None:
+    """Fit one regression per language on ``texts`` (``lang``, and packed presence ``bits``).
+
+    Tasks sum up how the texts stand to the landmarks; the driver gets the landmarks and
+    those sums, whose sizes do not depend on the number of texts.  Each language weighs
+    the same, however many texts it has.
+    """
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    total, languages = sum(counts.values()), sorted(counts)
+    share = np.array([total / len(languages) / counts[x] for x in languages])
+    chosen = texts.select("bits").orderBy(F.xxhash64("bits"), "bits").limit(landmarks).collect()
+    packed = np.array([np.frombuffer(r["bits"], np.uint8) for r in chosen])
+    shared = texts.sparkSession.sparkContext.broadcast(packed)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _normed(np.unpackbits(shared.value, axis=1))
+        system, target = np.zeros((len(marks), len(marks))), np.zeros((len(marks), len(languages)))
+        for batch in batches:
+            language = np.searchsorted(languages, batch.column("lang").to_pylist())
+            bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint8).reshape(len(batch), -1)
+            for start in range(0, len(batch), ROWS):
+                near = (_normed(np.unpackbits(bits[start:start + ROWS], axis=1)) @ marks.T).astype(np.float64)
+                own = language[start:start + ROWS]
+                weighted = share[own][:, None] * near
+                system += near.T @ weighted
+                target += weighted.T @ np.where(own[:, None] == np.arange(len(languages)), 1.0, -1.0)
+        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (system, target)], ["system", "target"])
+
+    parts = min(MOST_SUMS, -(-total // TEXTS_PER_SUM))
+    system, target = np.zeros((len(packed), len(packed))), np.zeros((len(packed), len(languages)))
+    # Sorted, so that sums are the same in every run.
+    for row in (texts.repartition(parts, "bits").sortWithinPartitions("bits", "lang")
+                .mapInArrow(add_up, "system binary, target binary").toLocalIterator()):
+        system += np.frombuffer(row["system"]).reshape(system.shape)
+        target += np.frombuffer(row["target"]).reshape(target.shape)
+    marks = _normed(np.unpackbits(packed, axis=1))
+    system += ridge * total * (marks @ marks.T) + 1e-8 * np.eye(len(marks))
+    return LanguageModel(languages, marks.T @ np.linalg.solve(system, target).astype(np.float32))
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 400, landmarks: int = 300) -> LanguageModel | None:
     """Fit a model on ``labelled`` (``doc_id, text, lang``); None if no row has text and label.
 
     Learns from at most ``per_language`` texts of each language, those with the smallest
-    hashes of their ``doc_id``; only their presence bits come to the driver.  A language of
-    many texts is cut by hash to about ``CANDIDATES`` times as many before they are ranked.
+    hashes of ``doc_id`` and text; repeated rows count once.  A language of many texts
+    is cut by hash to about ``CANDIDATES`` times as many before they are ranked.
     """
-    known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    place = F.xxhash64("doc_id")
-    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select(
+        "text", "lang", F.xxhash64("doc_id", "text").alias("_place"))
+    order = Window.partitionBy("lang").orderBy("_place")
     # The model has a column per language, so the table of their sizes is small.
-    sizes = known.groupBy("lang").agg(F.count("*").alias("_texts"))
-    near = place / F.lit(2.0 ** 64) + 0.5 <= CANDIDATES * per_language / F.col("_texts")
-    sample = (known.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(near)
-              .withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= per_language).select("doc_id", "lang"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("_place").alias("_texts"))
+    near = F.col("_place") / F.lit(2.0 ** 64) + 0.5 <= CANDIDATES * per_language / F.col("_texts")
+    sample = (known.select("lang", "_place").join(F.broadcast(sizes), "lang").where(near).select("lang", "_place").distinct()
+              .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language).drop("_rank"))
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,20 +135,18 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, landmarks: int
                 yield pa.RecordBatch.from_arrays(
                     [part.column("lang"), pa.array([row.tobytes() for row in packed], pa.binary())], ["lang", "bits"])
 
-    rows = (known.select("doc_id", "lang", "text").join(F.broadcast(sample), ["doc_id", "lang"])
-            .select("lang", "text").mapInArrow(bits, "lang string, bits binary").collect())
-    if not rows:
-        return None
-    rows.sort()
-    held = np.unpackbits(np.array([np.frombuffer(r["bits"], np.uint8) for r in rows]), axis=1)
-    return fit_kernel_ridge(held, [r["lang"] for r in rows], landmarks)
+    texts = (known.join(F.broadcast(sample), ["lang", "_place"]).groupBy("lang", "_place")
+             .agg(F.any_value("text").alias("text")).select("lang", "text")
+             .mapInArrow(bits, "lang string, bits binary"))
+    return fit_kernel_ridge(materialize(texts), landmarks)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` (0 to 1), from the whole ``text`` only.
 
     A null text, or one without any letter, is ``und`` with score 0; so is every text if
-    there is no model.  Input columns of the two names are replaced.
+    there is no model.  Of languages with equal scores the first by name wins; repeated rows
+    are judged alike.  Input columns of the two names are replaced.
     """
     documents = documents.drop("lang_pred", "score")
     if model is None:

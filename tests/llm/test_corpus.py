@@ -163,3 +163,13 @@ def test_pipeline_judges_documents_without_id_by_themselves(spark, tmp_path):
     assert {tuple(r) for r in lettered.collect()} == {rows[0], rows[2], rows[3]}
     unseen = corpus_pipeline.unseen_by_benchmarks(spark, documents, str(tmp_path))
     assert {tuple(r) for r in unseen.collect()} == {rows[0], rows[1], rows[3]}
+
+
+def test_pipeline_keeps_one_of_each_group_where_ids_repeat(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(30)) for name in "abc")
+    rows = [(3, a), (5, a), (5, b), (7, c), (7, c), (None, c + " more"), (None, "alone"), (8, None), (8, None)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, documents.coalesce(1), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (5, b), (7, c), (None, "alone"), (8, None), (8, None)])
+    assert kept.columns == documents.columns
+    assert corpus_pipeline.one_of_each_group(spark, documents.limit(0), "").isEmpty()
