@@ -19,7 +19,7 @@ from navlytics.llm.line_dedup import drop_repeated_lines
 from navlytics.llm.near_dedup import near_duplicates
 from navlytics.llm.packing import pack_documents
 from navlytics.llm.queries import SEQUENCE_BYTES, packing_input
-from navlytics.session import shared_root
+from navlytics.session import materialize, shared_root
 
 # Part of a word: a letter, a digit or any non-ASCII character.
 WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
@@ -53,8 +53,18 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs, shingle_words=5, similarity=0.8).where(~F.col("kept")))
+    """Keep the first document of each group of near duplicates: the one with the smallest id.
+
+    Where ids are shared or missing, rows are numbered instead, so each is judged by itself
+    and the first row stays.  Documents without a word belong to no group and stay.
+    """
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("count > 1 OR doc_id IS NULL").isEmpty():
+        return _without(docs, near_duplicates(docs, shingle_words=5, similarity=0.8).where(~F.col("kept")))
+    # Written once, since a second reading could number the rows otherwise.
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    found = near_duplicates(numbered.select(F.col("__row").alias("doc_id"), "text"), shingle_words=5, similarity=0.8)
+    return _without(numbered, found.where(~F.col("kept")), "__row").drop("__row")
 
 
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
