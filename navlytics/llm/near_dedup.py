@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from navlytics.llm.components import connected_components
 from navlytics.llm.text_arrays import LOWER, Fingerprints, flat_bytes, mix, pieces, sequences, words
+from navlytics.operators.joins import join_dimension
 from navlytics.session import materialize
 
 HASHES = 126
@@ -265,9 +266,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, similarity: fl
     bands = [F.xxhash64(F.lit(b), F.substring("signature", 1 + 4 * rows * b, 4 * rows)) for b in range(HASHES // rows)]
     keyed = (profiles.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
              .select("doc_id", F.explode(F.array(*bands)).alias("key")))
-    shared = materialize(keyed.groupBy("key").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
-                         .where(F.col("n") > 1).select("key", "centre"))
-    buckets = materialize(keyed.join(shared, "key"))
+    # Close copies share many buckets; of buckets with the same members one is enough.
+    shared = materialize(keyed.groupBy("key")
+                         .agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"),
+                              F.bit_xor(F.xxhash64("doc_id")).alias("members"))
+                         .where(F.col("n") > 1)
+                         .groupBy("centre", "n", "members").agg(F.min("key").alias("key")).select("key", "centre"))
+    buckets = materialize(join_dimension(keyed, shared, "key"))
 
     to_centre = (buckets.where(F.col("doc_id") != F.col("centre"))
                  .select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct())

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from navlytics.llm import near_dedup
@@ -48,9 +49,14 @@ def test_links_between_groups_of_a_large_bucket(spark, monkeypatch):
         i: (own[1],) for i, own in plain.similar(rows).items()}
 
 
-def test_component_of_a_long_chain(spark):
-    links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
-    assert set(by_id(connected_components(links)).values()) == {(0,)}
+@pytest.mark.parametrize("together", [0, 1_000_000])  # in rounds over all tasks, and in one task
+def test_components_of_chains_and_stars(spark, together):
+    chain = [(k, k - 1) for k in range(1, 40)]
+    star = [(k, 99) for k in range(50, 60)] + [(99, 50), (50, 50)]
+    links = spark.createDataFrame(chain + star, "a bigint, b bigint")
+    expected = {k: (0,) for k in range(40)} | {k: (50,) for k in [*range(50, 60), 99]}
+    assert by_id(connected_components(links, together)) == expected
+    assert connected_components(links.limit(0), together).isEmpty()
 
 
 def test_contamination(spark, documents, rows, items, no_documents):
