@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -118,7 +119,8 @@ def test_neighbours_against_all_distances(spark):
     assert nearest_neighbours(table.limit(0), table, 10).isEmpty()
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("trie_rules", [1_000_000, 0])  # sent to every task, and joined
+def test_url_rules(spark, trie_rules):
     rules = [*queries.URL_RULES, Rule("block", "com", "/fr/x/")]
     cases = {
         "http://a.org/": ("a.org", "/", "org/", "allow"), "http://a.org": ("a.org", "", None, "block"),
@@ -131,7 +133,7 @@ def test_url_rules(spark):
         "": ("", "", None, "block"), None: ("", "", None, "block"),
     }
     pages = spark.createDataFrame([(url, "old") for url in cases], "url string, rule string")
-    judged = judge_urls(pages, rules, default="block")
+    judged = judge_urls(pages, rules, default="block", trie_rules=trie_rules)
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()} == cases
 
 
