@@ -57,6 +57,14 @@ def fund_risk_profile(nav: DataFrame, levels: DataFrame, rf: float = RF_STANDARD
     bench = benchmark_returns(levels, prefer)
     rows = (with_benchmark(returns_and_drawdown(nav), bench)
             .withColumn("global_last", global_last_date(nav) if last is None else last))
+    return profile_rows(rows, ["amfi_code"], rf)
+
+
+def profile_rows(rows: DataFrame, keys: list[str], rf: float = RF_STANDARD) -> DataFrame:
+    """The metrics of each fund and further ``keys``, from daily rows with return, drawdown and benchmark.
+
+    ``global_last`` is the date from which trailing growth rates look back.
+    """
     aggs = [
         F.count(F.lit(1)).alias("_rows"),
         F.min_by("nav", "date").alias("_first"),
@@ -73,7 +81,7 @@ def fund_risk_profile(nav: DataFrame, levels: DataFrame, rf: float = RF_STANDARD
     for n in CAGR_YEARS:
         start = F.add_months(F.col("global_last"), -12 * n)
         aggs.append(F.min_by("nav", F.when(F.col("date") >= start, F.col("date"))).alias(f"_first_{n}"))
-    per_fund = rows.groupBy("amfi_code").agg(*aggs).filter(F.col("_rows") >= 2)
+    per_fund = rows.groupBy(*keys).agg(*aggs).filter(F.col("_rows") >= 2)
     ann_return = F.col("_mean") * TRADING_DAYS
     vol = F.col("_sd") * SQRT_DAYS
     down = F.col("_sd_down") * SQRT_DAYS
@@ -92,7 +100,7 @@ def fund_risk_profile(nav: DataFrame, levels: DataFrame, rf: float = RF_STANDARD
         "max_drawdown": F.col("_dd.drawdown"),
         "worst_dd_date": F.col("_dd.date"),
     }
-    return per_fund.select("amfi_code", *[v.alias(k) for k, v in out.items()])
+    return per_fund.select(*keys, *[v.alias(k) for k, v in out.items()])
 
 
 def alpha_beta_report(nav: DataFrame, levels: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navlytics.operators import metrics, recommend, reports, scoring, series, style
+from navlytics.operators import backtest, metrics, recommend, reports, scoring, series, style
 from navlytics.plans.inputs import (CLEAN_NAV_CTE, DIM_FUND_CTE, clean_nav, daily_prices, dim_fund, levels,
                                     nav_calendar, raw)
 from navlytics.session import job_dir, materialize
@@ -58,6 +58,11 @@ def fund_scorecard_strict(spark: SparkSession, root: str, out: str | None = None
                               root, "fund_scorecard_strict", out)
 
 
+def scorecard_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Whether funds that scored well at a year's end earned more in the year that followed."""
+    return backtest.scorecard_backtest(daily_prices(spark, root), levels(spark, root), dim_fund(spark, root))
+
+
 def alpha_beta_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Alpha, beta and worst drawdown per fund, written as a report."""
     return _report(metrics.alpha_beta_report(clean_nav(spark, root), levels(spark, root)),
