@@ -8,6 +8,8 @@ begin; begin and end must lie within the document, and the words there must be t
 
 Everything is built from Spark's own functions.  Only windows travel to the documents,
 never documents: more windows than ``BROADCAST_WINDOWS`` are looked up in several passes.
+Of the benchmark's vocabulary at most ``BROADCAST_WORDS`` words are sent to every task; a
+larger one meets the corpus after its words have been counted.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navlytics.operators.joins import join_dimension
 from navlytics.session import materialize
 
 BROADCAST_WINDOWS = 200_000
+BROADCAST_WORDS = 500_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # What stands between words: ASCII characters other than letters and digits.
@@ -52,10 +56,13 @@ def _by_rarest_word(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """
     words = windows.select("window", F.posexplode(F.split("window", " ")).alias("place", "word")) \
         .withColumn("key", F.lower("word"))
-    vocabulary = words.select("key").distinct()
-    counts = (texts.select(F.explode(_words(F.col("text"))).alias("word")).select(F.lower("word").alias("key"))
-              .join(F.broadcast(vocabulary), "key").groupBy("key").count())
-    return (words.join(F.broadcast(counts), "key", "left").groupBy("window")
+    vocabulary = materialize(words.select("key").distinct())
+    held = texts.select(F.explode(_words(F.col("text"))).alias("word")).select(F.lower("word").alias("key"))
+    if vocabulary.count() <= BROADCAST_WORDS:
+        counts = held.join(F.broadcast(vocabulary), "key").groupBy("key").count()
+    else:  # counted first, so that a frequent word is one row of the join
+        counts = held.groupBy("key").count().join(vocabulary.hint("merge"), "key")
+    return (join_dimension(words, materialize(counts), "key", "left", row_limit=BROADCAST_WORDS).groupBy("window")
             .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "key", "place")).alias("rarest"),
                  F.count("*").cast("int").alias("size"))
             .where(F.col("rarest.n") > 0).select("window", "rarest.key", "rarest.place", "size"))

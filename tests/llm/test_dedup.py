@@ -76,6 +76,12 @@ def test_contamination_in_several_passes(spark, documents, rows, items, monkeypa
     assert {i for i, row in by_id(found).items() if row[-1]} == {i for i, r in plain.leaks(rows, items).items() if r[-1]}
 
 
+def test_contamination_with_a_large_vocabulary(spark, documents, rows, items, monkeypatch):
+    monkeypatch.setattr("navlytics.llm.decontamination.BROADCAST_WORDS", 3)
+    found = contamination(documents, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {i: row[-1] for i, row in by_id(found).items()} == {i: r[-1] for i, r in plain.leaks(rows, items).items()}
+
+
 def test_repeated_lines(documents, rows, no_documents):
     cleaned = drop_repeated_lines(documents)
     assert cleaned.columns == [*documents.columns, "n_lines", "n_dropped"]
