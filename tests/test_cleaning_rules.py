@@ -91,6 +91,18 @@ def test_numbering_across_many_buckets(spark):
     assert [n for _, n in pairs] == list(range(1, 5001))
 
 
+def test_numbering_deals_rows_evenly_to_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        numbered = cleaning.number_rows(spark.range(1_000_000), "id", "n")
+        counts = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(counts) == 1_000_000 and max(counts) < 300_000
+
+
 def test_performance_sheet_cleaning_and_anomalies(spark):
     rows = [(1, "12.5", "2,500", "N/A", "1000", 0.05), (1, "--", "15%", "-150", "-100", 3.0),
             (2, None, "NaN", "8", "", None)]

@@ -163,3 +163,18 @@ def test_full_refresh_runs_all_stages_twice_alike(spark, scratch, monkeypatch):
     score = spark.read.parquet(f"{scratch}/reports/fund_scorecard").toPandas()
     assert refresh.full_refresh(spark, data_dir("sf0.001"), scratch).orderBy("stage").toPandas().equals(first)
     assert spark.read.parquet(f"{scratch}/reports/fund_scorecard").toPandas().equals(score)
+
+
+def test_full_refresh_profiles_funds_once(spark, scratch, monkeypatch):
+    from navlytics.operators import metrics
+    from navlytics.plans import refresh
+
+    profiled = []
+    original = metrics.fund_risk_profile
+    monkeypatch.setattr(metrics, "fund_risk_profile", lambda *given, **named: profiled.append(1) or original(*given, **named))
+    assert refresh.full_refresh(spark, data_dir("sf0.001"), scratch).where("status = 'ok'").count() == 8
+    assert len(profiled) == 1
+    leaders = spark.read.parquet(f"{scratch}/reports/top_funds_vs_benchmarks").where("amfi_code IS NOT NULL")
+    best = spark.read.parquet(f"{scratch}/reports/fund_scorecard").orderBy(
+        "composite_score", "amfi_code", ascending=[False, True]).limit(5)
+    assert {r.amfi_code for r in leaders.collect()} == {r.amfi_code for r in best.collect()}
