@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from navlytics.operators.joins import join_dimension
+
 
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: position, type, table row count and missing count.
@@ -81,6 +83,22 @@ def foreign_key_orphans(facts: dict[str, DataFrame], dim: DataFrame,
 
 
 def primary_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values held by more than one row, with their row counts."""
+    """Key values held by more than one row, with their row counts.
+
+    Sixty-four neighbouring values of a date or whole-number key form a group, and one bit
+    each tells which of them occur.  A group with more rows than bits may repeat a key; only
+    the rows of such groups are counted key by key, so a table with sound keys shuffles a
+    row per group instead of one per key.  Groups that share a hash only add rows to count.
+    """
+    kinds = {k: df.schema[k].dataType for k in keys}
+    near = [k for k, kind in kinds.items() if isinstance(kind, (T.DateType, T.IntegralType))]
+    if near:
+        number = F.unix_date(near[-1]) if isinstance(kinds[near[-1]], T.DateType) else F.col(near[-1]).cast("long")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+        group = F.xxhash64(*(k for k in keys if k != near[-1]), F.shiftright(number, 6))
+        df = df.select(*keys, group.alias("_group"))
+        present = F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))  # a null has no bit
+        crowded = df.groupBy("_group").agg(F.count(F.lit(1)).alias("_rows"), present.alias("_present"))
+        df = join_dimension(df, crowded.filter("_rows > _present").select("_group"), "_group", "left_semi")
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") > 1))
